@@ -47,20 +47,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, fail_on_bad:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", mode).csv(path)
 
 
-def write_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Create the table's schema when absent and replace the table.
 
-    ``table`` is ``catalog.schema.table`` or ``schema.table``.  The result is
-    staged in the same write, so a failed run leaves no half-written table.
+    ``table`` is ``catalog.schema.table`` or ``schema.table``.  With ``path``
+    the table's files live there (an external table), so a rerun from a new
+    session replaces them instead of failing on an existing folder.
     """
     spark = df.sparkSession
     parts = table.split(".")
     if len(parts) < 2:
         raise ValueError(f"table must name its schema: {table!r}")
-    schema = ".".join(parts[:-1])
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{where}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(parts[:-1])}")
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
     return spark.table(table)
 
 
