@@ -61,33 +61,28 @@ def _profile_value(name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def _moments(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, stddev, min, max of every column: one wide aggregate, reshaped."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = _profile_value(c)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"a{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"a{i}").alias("mean"),
-                F.col(f"s{i}").alias("stddev"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(columns)
-        ]
+def _moments(long: DataFrame, columns: list[str]) -> DataFrame:
+    """count, mean, stddev, min, max per column from the long (column_name, value) rows.
+
+    Every profiled column gets a row, also when it holds no value.  Partial
+    aggregation reduces each task to one row per column before the shuffle.
+    """
+    stats = long.groupBy("column_name").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    names = long.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(F.broadcast(stats), "column_name", "left").select(
+        "column_name",
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean",
+        "stddev",
+        "min",
+        "max",
     )
-    return wide.select(F.inline(rows))
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -171,13 +166,13 @@ def approx_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> Da
 
 def summary_statistics(df: DataFrame, columns: list[str] = PROFILED_COLUMNS, approximate: bool = False) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    moments = _moments(df, columns)
     long = long_values(df, columns)
+    moments = _moments(long, columns)
     quant = approx_quantiles(long) if approximate else exact_quantiles(long)
     wide_q = quant.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"p{int(q * 100)}") for q in QUARTILES]
     )
-    # moments has exactly one row per profiled column, so the join is small.
+    # Both sides have one row per profiled column.
     return moments.join(F.broadcast(wide_q), "column_name", "left").select(
         "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
     )
