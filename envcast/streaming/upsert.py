@@ -39,14 +39,14 @@ def target_schema(measures: list[str]) -> T.StructType:
     )
 
 
+def create_target(spark: SparkSession, target: str, measures: list[str]) -> None:
+    """An empty current-forecast table, partitioned by local forecast day."""
+    spark.createDataFrame([], target_schema(measures)).write.mode("overwrite").partitionBy("day").parquet(target)
+
+
 def read_target(spark: SparkSession, target: str, measures: list[str]) -> DataFrame:
     """The current-forecast table with its partition column ``day``."""
-    try:
-        return spark.read.schema(target_schema(measures)).parquet(target)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], target_schema(measures))
+    return spark.read.schema(target_schema(measures)).parquet(target)
 
 
 def merge_batch(batch: DataFrame, target: str, measures: list[str]) -> None:
