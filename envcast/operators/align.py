@@ -19,16 +19,47 @@ def merge_keys(utc: bool = False) -> list[str]:
     return HOUR_KEYS + (["utc_offset_seconds"] if utc else [])
 
 
+COPIES = "copies"
+
+
+def counted(df: DataFrame) -> DataFrame:
+    """Distinct rows with their number of copies.
+
+    Partial aggregation counts copies inside each task before the shuffle,
+    so even a group of copies holding a large share of all rows moves as one
+    row per task.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False) -> DataFrame:
+    """Distinct merged hours with ``copies``, the number of times each occurs in the merge.
+
+    The join pairs distinct feed rows only; a merged row stands for
+    (weather copies) x (air copies) identical rows, so copies never pair up
+    one by one.  The join is keyed on the full hour, which spreads even a hot
+    location over all tasks.
+    """
+    keys = merge_keys(utc)
+    w = counted(weather.select(*keys, *WEATHER_MEASURES)).withColumnRenamed(COPIES, "_cw")
+    a = counted(air.select(*keys, *AIR_MEASURES)).withColumnRenamed(COPIES, "_ca")
+    joined = w.join(a, keys, "inner")
+    return joined.select(*keys, *MEASURES, (F.col("_cw") * F.col("_ca")).alias(COPIES))
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """One output row per copy, dropping the ``copies`` column."""
+    cols = [c for c in df.columns if c != COPIES]
+    return df.select(*cols, F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))).alias("_i")).drop("_i")
+
+
 def merge_feeds(weather: DataFrame, air: DataFrame, utc: bool = False) -> DataFrame:
     """Inner equi-join of the feeds; hours missing from either side drop out.
 
-    Exact copies are kept and multiply.  The join is a shuffle join on the
-    full hour key, which spreads even a hot location over all tasks.
+    Exact copies are kept and multiply: a row occurs (weather copies) x (air
+    copies) times.
     """
-    keys = merge_keys(utc)
-    w = weather.select(*keys, *WEATHER_MEASURES)
-    a = air.select(*keys, *AIR_MEASURES)
-    return w.join(a, keys, "inner").select(*keys, *MEASURES)
+    return expand_copies(merge_counted(weather, air, utc))
 
 
 def feed_coverage_gaps(weather: DataFrame, air: DataFrame) -> DataFrame:

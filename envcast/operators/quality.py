@@ -61,23 +61,44 @@ def _profile_value(name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def _moments(long: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, stddev, min, max per column from the long (column_name, value) rows.
+def value_counts(long: DataFrame) -> DataFrame:
+    """(column_name, value, cnt): total weight of every distinct value of every column.
 
-    Every profiled column gets a row, also when it holds no value.  Partial
-    aggregation reduces each task to one row per column before the shuffle.
+    Partial aggregation collapses repeated values inside each task, so a
+    value held by a third of all rows moves as one row per task.  Moments and
+    quantiles are both derived from this table.
     """
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
+    return long.groupBy("column_name", "value").agg(F.sum("w").alias("cnt"))
+
+
+def moments(freq: DataFrame, columns: list[str]) -> DataFrame:
+    """count, mean, sample deviation, min, max per column from its value counts.
+
+    Two aggregates: the weighted mean first, then the weighted sum of squared
+    deviations from it, which keeps full precision where a one-pass sum of
+    squares would cancel.  Every profiled column gets a row, also without values.
+    """
+    first = freq.groupBy("column_name").agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    names = long.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    # One row per profiled column.
+    centred = freq.join(F.broadcast(first.select("column_name", "mean")), "column_name")
+    second = centred.groupBy("column_name").agg(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2).alias("ss"))
+    stats = first.join(second, "column_name").select(
+        "column_name",
+        "n",
+        "mean",
+        F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("stddev"),
+        "min",
+        "max",
+    )
+    names = freq.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
     return names.join(F.broadcast(stats), "column_name", "left").select(
         "column_name",
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "stddev",
         "min",
@@ -85,16 +106,18 @@ def _moments(long: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) for every non-NULL profiled value."""
+def long_values(df: DataFrame, columns: list[str], weight: str | None = None) -> DataFrame:
+    """(column_name, value, w) for every non-NULL profiled value; w is the row's weight (1 by default)."""
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _profile_value(c).alias("value")) for c in columns])
-    return df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
+    return df.select(F.inline(pairs), w.alias("w")).filter(F.col("value").isNotNull())
 
 
-def exact_quantiles(long: DataFrame, qs=QUARTILES) -> DataFrame:
+def exact_quantiles(long: DataFrame, qs=QUARTILES, freq: DataFrame | None = None) -> DataFrame:
     """(column_name, q, value): quantiles with linear interpolation at (n - 1) * q.
 
     Distributed and exact; no column or value group is gathered in one task.
+    ``freq`` may pass in the value counts when they are already built.
     """
     spark = long.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,7 +129,7 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES) -> DataFrame:
             pdf["local_end"] = pdf.groupby(["pid", "column_name"], sort=False)["cnt"].cumsum().astype("int64")
             yield pdf
 
-    freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    freq = value_counts(long) if freq is None else freq
     ordered = (
         freq.repartitionByRange(parts, "column_name", "value")
         .sortWithinPartitions("column_name", "value")
@@ -115,7 +138,7 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES) -> DataFrame:
     local = ordered.mapInPandas(
         running_counts, "pid int, column_name string, value double, cnt long, local_end long"
     )
-    totals = local.groupBy("pid", "column_name").agg(F.max("local_end").alias("part_n"))
+    totals = ordered.groupBy("pid", "column_name").agg(F.sum("cnt").alias("part_n"))
     before = Window.partitionBy("column_name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "pid",
@@ -156,7 +179,12 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES) -> DataFrame:
 
 
 def approx_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> DataFrame:
-    """(column_name, q, value) from bounded-memory quantile sketches (rank error 1/accuracy)."""
+    """(column_name, q, value) from bounded-memory quantile sketches (rank error 1/accuracy).
+
+    Weighted values are fed to the sketch once per unit of weight, inside the
+    task that holds them.
+    """
+    long = long.select("column_name", F.explode(F.array_repeat("value", F.col("w").cast("int"))).alias("value"))
     agg = long.groupBy("column_name").agg(F.percentile_approx("value", list(qs), accuracy).alias("vals"))
     return agg.select(
         "column_name",
@@ -164,27 +192,38 @@ def approx_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> Da
     )
 
 
-def summary_statistics(df: DataFrame, columns: list[str] = PROFILED_COLUMNS, approximate: bool = False) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    long = long_values(df, columns)
-    moments = _moments(long, columns)
-    quant = approx_quantiles(long) if approximate else exact_quantiles(long)
+def summary_statistics(
+    df: DataFrame, columns: list[str] = PROFILED_COLUMNS, approximate: bool = False, weight: str | None = None
+) -> DataFrame:
+    """count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    ``weight`` names a column giving how many identical rows each row stands for.
+    """
+    long = long_values(df, columns, weight)
+    freq = value_counts(long)
+    stats = moments(freq, columns)
+    quant = approx_quantiles(long) if approximate else exact_quantiles(long, freq=freq)
     wide_q = quant.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"p{int(q * 100)}") for q in QUARTILES]
     )
     # Both sides have one row per profiled column.
-    return moments.join(F.broadcast(wide_q), "column_name", "left").select(
+    return stats.join(F.broadcast(wide_q), "column_name", "left").select(
         "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
     )
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """(column_name, null_count) for every column, from one global aggregate."""
-    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)])
+def null_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """(column_name, null_count) for every column, from one global aggregate.
+
+    ``weight`` names a column giving how many identical rows each row stands for.
+    """
+    cols = [c for c in df.columns if c != weight]
+    w = F.col(weight) if weight else F.lit(1)
+    wide = df.agg(*[F.coalesce(F.sum(F.when(F.col(c).isNull(), w).otherwise(0)), F.lit(0)).alias(f"c{i}") for i, c in enumerate(cols)])
     rows = F.array(
         *[
             F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("null_count"))
-            for i, c in enumerate(df.columns)
+            for i, c in enumerate(cols)
         ]
     )
     return wide.select(F.inline(rows))

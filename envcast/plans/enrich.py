@@ -14,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envcast.operators.align import merge_feeds
-from envcast.operators.cleaning import drop_duplicates, duplicate_count, fill_gaps
+from envcast.operators.align import COPIES, expand_copies, merge_counted, merge_feeds
+from envcast.operators.cleaning import drop_duplicates, fill_gaps
 from envcast.operators.quality import null_counts, summary_statistics
 from envcast.operators.scoring import score_hours
 from envcast.schemas import ENRICHED_COLUMNS
@@ -27,19 +27,28 @@ log = logging.getLogger(__name__)
 STAGES = ["weather_rows", "air_rows", "merged_rows", "deduplicated_rows", "final_rows"]
 
 
+def scored_counted(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """Distinct merged hours with scores, flags and ``copies`` (how often each occurs)."""
+    return score_hours(merge_counted(weather, air)).select(*ENRICHED_COLUMNS, COPIES)
+
+
 def scored_hours(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """Merged hours with scores and flags, before any cleanup (copies kept)."""
-    return score_hours(merge_feeds(weather, air)).select(*ENRICHED_COLUMNS)
+    """Merged hours with scores and flags, before any cleanup, copies kept as rows."""
+    return expand_copies(scored_counted(weather, air))
 
 
 def clean_scored(scored: DataFrame) -> DataFrame:
     """Drop exact copies, then fill gaps within each (location_id, run_id) series."""
-    return fill_gaps(drop_duplicates(scored)).select(*ENRICHED_COLUMNS)
+    return fill_gaps(drop_duplicates(scored.select(*ENRICHED_COLUMNS))).select(*ENRICHED_COLUMNS)
 
 
 def enrich(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """The enriched hourly table: location_id, run_id, date and the 37 published columns."""
-    return clean_scored(scored_hours(weather, air))
+    """The enriched hourly table: location_id, run_id, date and the 37 published columns.
+
+    Distinct merged hours are already free of copies, so the only shuffle
+    after the merge is the one that groups each series for the fill.
+    """
+    return fill_gaps(scored_counted(weather, air).drop(COPIES)).select(*ENRICHED_COLUMNS)
 
 
 @dataclass
@@ -50,22 +59,23 @@ class EnrichRun:
     air: DataFrame
     observations: dict[str, Observation] = field(default_factory=dict)
 
-    def _observe(self, df: DataFrame, stage: str) -> DataFrame:
+    def _observe(self, df: DataFrame, stage: str, rows=None) -> DataFrame:
         obs = Observation(stage)
         self.observations[stage] = obs
-        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        return df.observe(obs, (F.count(F.lit(1)) if rows is None else rows).alias("rows"))
 
     def scored(self) -> DataFrame:
-        """Scored rows before cleanup, observing the input and merge stages."""
+        """Distinct scored hours with copy counts, observing input, merge and deduplication."""
         weather = self._observe(self.weather, "weather_rows")
         air = self._observe(self.air, "air_rows")
-        merged = self._observe(merge_feeds(weather, air), "merged_rows")
-        return score_hours(merged).select(*ENRICHED_COLUMNS)
+        merged = merge_counted(weather, air)
+        merged = self._observe(merged, "merged_rows", F.coalesce(F.sum(COPIES), F.lit(0)))
+        merged = self._observe(merged, "deduplicated_rows")
+        return score_hours(merged).select(*ENRICHED_COLUMNS, COPIES)
 
     def cleaned(self, scored: DataFrame) -> DataFrame:
-        """Deduplicated and filled rows, observing both stages."""
-        deduplicated = self._observe(drop_duplicates(scored), "deduplicated_rows")
-        return self._observe(fill_gaps(deduplicated).select(*ENRICHED_COLUMNS), "final_rows")
+        """Gap-filled rows, observing the final count."""
+        return self._observe(fill_gaps(scored.drop(COPIES)).select(*ENRICHED_COLUMNS), "final_rows")
 
     def stage_counts(self) -> list[tuple[str, int]]:
         """Observed counts; available once an action has run the observed plans."""
@@ -73,21 +83,24 @@ class EnrichRun:
 
 
 def diagnostics(scored: DataFrame) -> dict[str, DataFrame]:
-    """Profile, NULL counts and duplicate count of the uncleaned rows."""
+    """Profile, NULL counts and duplicate count of the uncleaned rows (copies weighted)."""
     return {
-        "summary_statistics": summary_statistics(scored),
-        "null_counts": null_counts(scored),
-        "duplicate_count": duplicate_count(scored),
+        "summary_statistics": summary_statistics(scored, weight=COPIES),
+        "null_counts": null_counts(scored, weight=COPIES),
+        "duplicate_count": scored.agg(
+            F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
+        ),
     }
 
 
 def run_enrichment(weather: DataFrame, air: DataFrame, out_dir: str, with_diagnostics: bool = True) -> tuple[DataFrame, EnrichRun]:
     """Run the enrichment end to end and land its output.
 
-    The scored rows are written once under ``out_dir`` so the diagnostics and
-    the cleanup read the same rows without recomputing the merge.  The
-    diagnostics (a few dozen rows) and the per-stage row counts are logged.
-    Returns the landed enriched table and the run with its observations.
+    The distinct scored hours (with copy counts) are written once under
+    ``out_dir`` so the diagnostics and the fill read the same rows without
+    recomputing the merge.  The diagnostics (a few dozen rows) and the
+    per-stage row counts are logged.  Returns the landed enriched table and
+    the run with its observations.
     """
     spark = weather.sparkSession
     run = EnrichRun(weather, air)
@@ -110,6 +123,10 @@ def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_hours(read_weather(spark, base_dir), read_air(spark, base_dir))
 
 
+def _counted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scored_counted(read_weather(spark, base_dir), read_air(spark, base_dir))
+
+
 def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich(read_weather(spark, base_dir), read_air(spark, base_dir))
 
@@ -157,41 +174,41 @@ def risk_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def summary_statistics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact profile of the scored rows before cleanup."""
-    return summary_statistics(_scored(spark, base_dir))
+    return summary_statistics(_counted(spark, base_dir), weight=COPIES)
 
 
 def approx_summary_statistics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of the scored rows with sketch-based quartiles, for very large inputs."""
-    return summary_statistics(_scored(spark, base_dir), approximate=True)
+    return summary_statistics(_counted(spark, base_dir), approximate=True, weight=COPIES)
 
 
 def null_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per column of the scored rows before cleanup."""
-    return null_counts(_scored(spark, base_dir))
+    return null_counts(_counted(spark, base_dir), weight=COPIES)
 
 
 def duplicate_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full-row copies beyond the first among the scored rows."""
-    return duplicate_count(_scored(spark, base_dir))
+    return diagnostics(_counted(spark, base_dir))["duplicate_count"]
 
 
 def drop_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored rows with full-row copies removed."""
-    return drop_duplicates(_scored(spark, base_dir))
+    return _counted(spark, base_dir).drop(COPIES)
 
 
 def forward_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated scored rows with gaps carried forward within each series."""
     from envcast.operators.cleaning import forward_fill
 
-    return forward_fill(drop_duplicates(_scored(spark, base_dir)))
+    return forward_fill(_counted(spark, base_dir).drop(COPIES))
 
 
 def backward_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated scored rows with gaps taken from the next value within each series."""
     from envcast.operators.cleaning import backward_fill
 
-    return backward_fill(drop_duplicates(_scored(spark, base_dir)))
+    return backward_fill(_counted(spark, base_dir).drop(COPIES))
 
 
 def stage_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envcast.operators import star
-from envcast.operators.align import merge_feeds
+from envcast.operators.align import merge_counted
 from envcast.operators.quality import foreign_key_orphans, primary_key_violations
 from envcast.plans.enrich import enrich
 from envcast.schemas import ENRICHED_COLUMNS
@@ -101,7 +101,7 @@ def foreign_key_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_datetime_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time dimension over the distinct local hours of the merged feeds."""
-    return star.dim_datetime(merge_feeds(read_weather(spark, base_dir), read_air(spark, base_dir)))
+    return star.dim_datetime(merge_counted(read_weather(spark, base_dir), read_air(spark, base_dir)))
 
 
 def dim_location_job(spark: SparkSession, base_dir: str) -> DataFrame:

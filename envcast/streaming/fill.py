@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from envcast.operators.cleaning import FILL_COLUMNS, forward_fill
 from envcast.schemas import SERIES_KEYS
 
-# Within a series the earlier instant comes first: date, then the larger offset.
-SERIES_ORDER = [F.col("date").asc(), F.col("utc_offset_seconds").desc()]
+
+def series_order():
+    """Within a series the earlier instant comes first: date, then the larger offset."""
+    return [F.col("date").asc(), F.col("utc_offset_seconds").desc()]
 
 
 def fill_writer(scored_store: str, filled_changelog: str):
@@ -28,7 +30,7 @@ def fill_writer(scored_store: str, filled_changelog: str):
         touched = spark.read.parquet(f"{scored_store}/_batch={batch_id}").select(*SERIES_KEYS).distinct()
         stored = spark.read.schema(batch.schema).parquet(scored_store)
         series = stored.join(touched, SERIES_KEYS, "left_semi")
-        filled = forward_fill(series, FILL_COLUMNS, SERIES_KEYS, SERIES_ORDER)
+        filled = forward_fill(series, FILL_COLUMNS, SERIES_KEYS, series_order())
         filled.write.mode("overwrite").parquet(f"{filled_changelog}/_batch={batch_id}")
 
     return write
