@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from envcast.operators import star
@@ -34,31 +34,46 @@ def _require_empty(df: DataFrame, what: str) -> None:
         raise KeyCheckError(f"{what}: {[r.asDict() for r in bad]}")
 
 
-def build_star(staging: DataFrame, locations: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def build_star(staging: DataFrame, locations: DataFrame, out_dir: str) -> tuple[dict[str, DataFrame], dict[str, object]]:
     """Build, check and write dim_datetime, dim_environmental_factors and the fact.
 
-    Returns the three tables as written.  The staging rows are landed first so
-    that keys computed in two passes see the same rows.
+    The staging rows are landed first so that keys computed in two passes see
+    the same rows.  All primary keys are checked in one job and all foreign
+    keys in another; nothing is written when a check fails.  Row counts and
+    the date range are observed while the tables are written.  Returns the
+    written tables and the load report.
     """
     spark = staging.sparkSession
-    staging.write.mode("overwrite").parquet(f"{out_dir}/staging")
+    staged_obs = Observation("staging")
+    staging.observe(
+        staged_obs, F.count(F.lit(1)).alias("rows"), F.min("date").alias("min_date"), F.max("date").alias("max_date")
+    ).write.mode("overwrite").parquet(f"{out_dir}/staging")
     staging = spark.read.parquet(f"{out_dir}/staging")
     dim_time = star.dim_datetime(staging)
     dim_loc = star.dim_location(locations)
     fact = star.fact_environmental_conditions(staging, dim_time, dim_loc)
     tables = {"dim_datetime": dim_time, "dim_environmental_factors": dim_loc, "fact_environmental_conditions": fact}
     keys = {"dim_datetime": "datetime_id", "dim_environmental_factors": "env_id", "fact_environmental_conditions": "fact_id"}
-    for name, key in keys.items():
-        _require_empty(primary_key_violations(tables[name], [key], name), f"primary key {name}.{key}")
+    violations = [
+        primary_key_violations(tables[name].select(F.col(key).alias("key")), ["key"], name) for name, key in keys.items()
+    ]
+    _require_empty(violations[0].unionByName(violations[1]).unionByName(violations[2]), "primary key violations")
     _require_empty(star.fact_orphans(fact, tables), "foreign key orphans")
-    written = {}
+    written, counts = {}, {}
     for name in ["dim_datetime", "dim_environmental_factors", "fact_environmental_conditions"]:
-        tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        obs = Observation(name)
+        tables[name].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out_dir}/{name}")
         written[name] = spark.read.parquet(f"{out_dir}/{name}")
-    counts = load_counts(staging, written["dim_datetime"], written["fact_environmental_conditions"]).first()
-    coverage = staging.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date")).first()
-    log.info("star load: %s, dates %s", counts.asDict(), coverage.asDict())
-    return written
+        counts[name] = obs.get["rows"]
+    report = {
+        "staging_rows": staged_obs.get["rows"],
+        "dim_datetime_rows": counts["dim_datetime"],
+        "fact_rows": counts["fact_environmental_conditions"],
+        "min_date": staged_obs.get["min_date"],
+        "max_date": staged_obs.get["max_date"],
+    }
+    log.info("star load: %s", report)
+    return written, report
 
 
 def load_counts(staging: DataFrame, dim_time: DataFrame, fact: DataFrame) -> DataFrame:
@@ -78,24 +93,21 @@ def _staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table of a checked star load from the enriched rows."""
-    written = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), job_dir(spark, "star"))
+    written, _ = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), job_dir(spark, "star"))
     return written["fact_environmental_conditions"]
 
 
 def load_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of staging, time dimension and fact after a star load."""
-    out = job_dir(spark, "star_counts")
-    written = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), out)
-    staging = spark.read.parquet(f"{out}/staging")
-    return load_counts(staging, written["dim_datetime"], written["fact_environmental_conditions"]).select(
-        *[F.col(c).cast("bigint").alias(c) for c in ["staging_rows", "dim_datetime_rows", "fact_rows"]]
-    )
+    _, report = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), job_dir(spark, "star_counts"))
+    cols = ["staging_rows", "dim_datetime_rows", "fact_rows"]
+    return spark.createDataFrame([tuple(int(report[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
 
 
 def foreign_key_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared foreign keys of the star with checked and orphan row counts."""
     out = job_dir(spark, "star_report")
-    written = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), out)
+    written, _ = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), out)
     return star.foreign_key_report(written["fact_environmental_conditions"], written)
 
 
