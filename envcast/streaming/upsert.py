@@ -53,23 +53,24 @@ def merge_batch(batch: DataFrame, target: str, measures: list[str]) -> None:
     """Merge one batch of landed rows into the target, rewriting only the days it touches."""
     spark = batch.sparkSession
     incoming = latest_per_key(nan_as_null(batch.select("location_id", "run_id", "date", "utc_offset_seconds", "fetched_at", *measures)), measures)
-    incoming = incoming.withColumn("day", F.to_date("date"))
+    incoming = incoming.withColumn("day", F.to_date("date")).persist()
     staging = f"{target}_merge"
-    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    incoming = spark.read.parquet(f"{staging}/incoming")
     days = incoming.select("day").distinct()
     # A semi join on the partition column lets dynamic partition pruning skip untouched days.
     current = read_target(spark, target, measures).join(days, "day", "left_semi").drop("day")
     merged = latest_per_key(current.unionByName(incoming.drop("day")), measures).withColumn("day", F.to_date("date"))
     # The merge is staged first: a table cannot be overwritten while it is read.
+    # Rebalancing on the partition column writes each day with few files; AQE splits a hot day.
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
     (
         spark.read.parquet(f"{staging}/merged")
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(target)
     )
+    incoming.unpersist()
 
 
 def upsert_writer(target: str, measures: list[str]):
