@@ -32,17 +32,33 @@ def counted(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
+SERIES = ["location_id", "run_id"]
+
+
+def allow_series_copartitioning(spark) -> None:
+    """Let a join on (location_id, run_id, date, ...) reuse a partitioning by (location_id, run_id).
+
+    Both feeds are then shuffled once, by series, and the join, the
+    per-series windows after it and the aggregates on the series keys run
+    without moving the merged rows again.
+    """
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False) -> DataFrame:
     """Distinct merged hours with ``copies``, the number of times each occurs in the merge.
 
     The join pairs distinct feed rows only; a merged row stands for
     (weather copies) x (air copies) identical rows, so copies never pair up
-    one by one.  The join is keyed on the full hour, which spreads even a hot
-    location over all tasks.
+    one by one.  Both sides are partitioned by series (one fetch run of one
+    location, bounded by the forecast horizon), so a hot location still
+    spreads over all tasks and the merged rows stay grouped by series for
+    the fill that follows.
     """
     keys = merge_keys(utc)
-    w = counted(weather.select(*keys, *WEATHER_MEASURES)).withColumnRenamed(COPIES, "_cw")
-    a = counted(air.select(*keys, *AIR_MEASURES)).withColumnRenamed(COPIES, "_ca")
+    allow_series_copartitioning(weather.sparkSession)
+    w = counted(weather.select(*keys, *WEATHER_MEASURES)).withColumnRenamed(COPIES, "_cw").repartition(*SERIES)
+    a = counted(air.select(*keys, *AIR_MEASURES)).withColumnRenamed(COPIES, "_ca").repartition(*SERIES)
     joined = w.join(a, keys, "inner")
     return joined.select(*keys, *MEASURES, (F.col("_cw") * F.col("_ca")).alias(COPIES))
 
