@@ -121,23 +121,14 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES, freq: DataFrame | None = None
     """
     spark = long.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def running_counts(batches):
-        # Running count per column inside one range partition; rows arrive sorted.
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["local_end"] = pdf.groupby(["pid", "column_name"], sort=False)["cnt"].cumsum().astype("int64")
-            yield pdf
-
     freq = value_counts(long) if freq is None else freq
-    ordered = (
-        freq.repartitionByRange(parts, "column_name", "value")
-        .sortWithinPartitions("column_name", "value")
-        .select(F.spark_partition_id().alias("pid"), "column_name", "value", "cnt")
-    )
-    local = ordered.mapInPandas(
-        running_counts, "pid int, column_name string, value double, cnt long, local_end long"
+    ordered = freq.repartitionByRange(parts, "column_name", "value").select(
+        F.spark_partition_id().alias("pid"), "column_name", "value", "cnt"
     )
+    # Running count inside one range partition and column: each window holds
+    # at most one range partition's distinct values.
+    within = Window.partitionBy("pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ordered.withColumn("local_end", F.sum("cnt").over(within))
     totals = ordered.groupBy("pid", "column_name").agg(F.sum("cnt").alias("part_n"))
     before = Window.partitionBy("column_name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

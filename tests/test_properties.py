@@ -38,3 +38,29 @@ def test_location_result_independent_of_others(spark, data_dir):
     alone = enrich(w.filter(F.col("location_id") == loc), a.filter(F.col("location_id") == loc))
     together = enrich(w.repartition(3), a.repartition(5)).filter(F.col("location_id") == loc)
     assert sorted(alone.collect()) == sorted(together.collect())
+
+
+def test_approx_distinct_hours_tolerance(spark, data_dir):
+    from envcast.operators.analytics import approx_distinct_hours
+    from envcast.sources.tables import read_table
+
+    feed = read_table(spark, str(data_dir / "sf0.01"), "weather_hourly")
+    exact = {r[0]: r[1] for r in feed.groupBy("location_id").agg(F.count_distinct("date", "utc_offset_seconds")).collect()}
+    approx = {r[0]: r[1] for r in approx_distinct_hours(feed).collect()}
+    assert set(approx) == set(exact)
+    for loc, n in exact.items():
+        if n <= 100:
+            assert approx[loc] == n
+        assert abs(approx[loc] - n) <= 0.05 * n
+
+
+def test_attach_raw_payload_is_repeatable(spark, scratch):
+    from envcast.plans.star_load import attach_raw_payload
+    from envcast.sinks.writers import write_table
+
+    write_table(spark.range(3).withColumnRenamed("id", "x"), "envcast_test.staging", f"{scratch}/staging")
+    first = attach_raw_payload(spark, "envcast_test.staging")
+    second = attach_raw_payload(spark, "envcast_test.staging")
+    assert first.columns == second.columns == ["x", "raw_data"]
+    assert second.filter(F.col("raw_data").isNotNull()).count() == 0
+    assert second.count() == 3
