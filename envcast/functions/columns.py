@@ -95,3 +95,12 @@ def wall_clock_epoch_seconds(ntz) -> Column:
     """Seconds since 1970-01-01 00:00 of a wall clock read as if it were UTC."""
     return F.timestamp_diff("SECOND", _epoch_ntz(), _col(ntz))
 
+
+
+def normalized_column_name(name: str) -> str:
+    """The canonical form of one column name (same rule as ``normalize_name``)."""
+    import re
+
+    n = name.strip().lower()
+    n = re.sub(r"[ \-]", "_", n)
+    return re.sub(r"_{2,}", "_", n)

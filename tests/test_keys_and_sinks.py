@@ -50,3 +50,16 @@ def test_unknown_destination_rejected():
     assert check_destination("catalog") == "catalog"
     with pytest.raises(ValueError):
         check_destination("postgres")
+
+
+def test_fetch_to_table_publishes_and_rejects_unknown_destination(spark, data_dir, scratch):
+    from envcast.plans.responses import forecast_etl
+    from envcast.sources.tables import read_table
+
+    responses = read_table(spark, str(data_dir / "sf0.001"), "forecast_responses")
+    with pytest.raises(ValueError):
+        forecast_etl(responses, scratch, destination="spreadsheet")
+    first = forecast_etl(responses, scratch, destination="catalog", table="envcast_test.hourly")
+    again = forecast_etl(responses, scratch, destination="catalog", table="envcast_test.hourly")
+    assert sorted(first.collect()) == sorted(again.collect())
+    assert spark.table("envcast_test.hourly").count() == again.count()
