@@ -80,13 +80,15 @@ def forecast_etl(
     destination: str = "none",
     table: str | None = None,
     jdbc_options: dict | None = None,
+    table_path: str | None = None,
 ) -> DataFrame:
     """Decode both feeds, merge, score, clean and publish the enriched hourly table.
 
     Decoded hours are landed before scoring, so every later stage reads one
     fixed forecast.  Runs with a failed or malformed response are reported
     and yield no rows.  ``destination`` is ``none``, ``database`` or
-    ``catalog``; the destination is replaced on every run.
+    ``catalog``; the destination is replaced on every run.  ``table_path``
+    places a catalog table's files (an external table).
     """
     check_destination(destination)
     spark = responses.sparkSession
@@ -108,7 +110,7 @@ def forecast_etl(
     elif destination == "catalog":
         if not table:
             raise ValueError("a catalog destination needs a table name")
-        return write_table(enriched, table)
+        return write_table(enriched, table, table_path)
     return enriched
 
 

@@ -59,7 +59,8 @@ def test_fetch_to_table_publishes_and_rejects_unknown_destination(spark, data_di
     responses = read_table(spark, str(data_dir / "sf0.001"), "forecast_responses")
     with pytest.raises(ValueError):
         forecast_etl(responses, scratch, destination="spreadsheet")
-    first = forecast_etl(responses, scratch, destination="catalog", table="envcast_test.hourly")
-    again = forecast_etl(responses, scratch, destination="catalog", table="envcast_test.hourly")
-    assert sorted(first.collect()) == sorted(again.collect())
+    path = f"{scratch}/hourly_table"
+    first = sorted(forecast_etl(responses, scratch, destination="catalog", table="envcast_test.hourly", table_path=path).collect())
+    again = forecast_etl(responses, scratch, destination="catalog", table="envcast_test.hourly", table_path=path)
+    assert first == sorted(again.collect())
     assert spark.table("envcast_test.hourly").count() == again.count()
