@@ -1,7 +1,7 @@
 """Aligning the two hourly feeds.
 
 The feeds meet on the local wall-clock hour of a fetch run.  The default key
-(location_id, run_id, date) matches the published behaviour: when clocks go
+(location_id, run_id, date) is a wall-clock join: when clocks go
 back, the repeated local hour pairs 2 x 2.  ``utc=True`` adds
 ``utc_offset_seconds`` to the key so each occurrence pairs with its own
 counterpart.

@@ -1,6 +1,6 @@
 """Planting-readiness and allergy-risk scores and the eight risk flags.
 
-All arithmetic is in double precision and in the published order of
+All arithmetic is in double precision and in a fixed order of
 operations; flags compare the unrounded scores exactly, so the expressions
 must not be simplified.  Scores are NULL when a scored input is missing
 (``clip`` keeps NULL), while a flag on a missing value is 0.
@@ -28,7 +28,7 @@ POLLEN_SUM_ORDER = [
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Flag thresholds; the defaults are the published values."""
+    """Flag thresholds; the defaults are the standard values of the flags."""
 
     high_wind_mph: float = 15.0  # wind_speed_10m > value
     rain_probability_pct: float = 50.0  # precipitation_probability > value

@@ -1,6 +1,6 @@
 """The enrichment job: merge, score, profile, deduplicate and gap-fill.
 
-Order matters and follows the published pipeline: scores and flags are
+Order matters: scores and flags are
 computed before cleanup (a filled score is copied from a neighbouring hour,
 flags are never recomputed), diagnostics describe the uncleaned rows, and
 deduplication precedes the fill.
@@ -43,7 +43,7 @@ def clean_scored(scored: DataFrame) -> DataFrame:
 
 
 def enrich(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """The enriched hourly table: location_id, run_id, date and the 37 published columns.
+    """The enriched hourly table: location_id, run_id, date and the 37 output columns.
 
     Distinct merged hours are already free of copies, so the only shuffle
     after the merge is the one that groups each series for the fill.
