@@ -21,32 +21,36 @@ def series_order():
     return [F.col("date").asc(), F.col("utc_offset_seconds").desc()]
 
 
-FETCH_DAY = "fetch_day"
+FETCH_WEEK = "fetch_week"
 
 
-def fetch_day(fetched_at: str = "fetched_at"):
-    """UTC day number of the fetch; the scored store is partitioned by it."""
-    return F.floor(F.unix_seconds(F.col(fetched_at)) / 86400).cast("int")
+def fetch_week(fetched_at: str = "fetched_at"):
+    """UTC week number of the fetch; the scored store is partitioned by it.
+
+    A week keeps the partition count low while a micro-batch, whose late rows
+    reach back days rather than months, still touches only a few partitions.
+    """
+    return F.floor(F.unix_seconds(F.col(fetched_at)) / (7 * 86400)).cast("int")
 
 
 def fill_writer(scored_store: str, filled_changelog: str):
     """``foreachBatch`` function: store the batch, then re-fill and version its series.
 
-    Batch rows carry ``fetch_day``; the store is partitioned by it, so the
-    re-fill reads only the fetch days of the series the batch touched.
+    Batch rows carry ``fetch_week``; the store is partitioned by it, so the
+    re-fill reads only the fetch weeks of the series the batch touched.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.hint("rebalance", FETCH_DAY).write.mode("overwrite").partitionBy(FETCH_DAY).parquet(f"{scored_store}/_batch={batch_id}")
+        batch.hint("rebalance", FETCH_WEEK).write.mode("overwrite").partitionBy(FETCH_WEEK).parquet(f"{scored_store}/_batch={batch_id}")
         mine = spark.read.parquet(f"{scored_store}/_batch={batch_id}")
-        touched = mine.select(*SERIES_KEYS, FETCH_DAY).distinct()
+        touched = mine.select(*SERIES_KEYS, FETCH_WEEK).distinct()
         stored = spark.read.parquet(scored_store)
-        # Filtering on the partition column first lets partition pruning skip other fetch days.
-        series = stored.join(touched.select(FETCH_DAY).distinct(), FETCH_DAY, "left_semi").join(
+        # Filtering on the partition column first lets partition pruning skip other fetch weeks.
+        series = stored.join(touched.select(FETCH_WEEK).distinct(), FETCH_WEEK, "left_semi").join(
             touched.select(*SERIES_KEYS), SERIES_KEYS, "left_semi"
         )
-        cols = [c for c in batch.columns if c != FETCH_DAY]
+        cols = [c for c in batch.columns if c != FETCH_WEEK]
         filled = forward_fill(series.select(*cols), FILL_COLUMNS, SERIES_KEYS, series_order())
         filled.write.mode("overwrite").parquet(f"{filled_changelog}/_batch={batch_id}")
 
