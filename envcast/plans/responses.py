@@ -117,3 +117,37 @@ def forecast_etl(
 def forecast_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole fetch-to-table job over landed responses, without a sink."""
     return forecast_etl(_responses(spark, base_dir), job_dir(spark, "forecast_etl_run"), destination="none")
+
+
+class FetchFailed(RuntimeError):
+    """A source response failed and the run was asked to stop rather than exclude it."""
+
+
+def fetch_and_load(
+    requests: DataFrame,
+    transport,
+    work_dir: str,
+    destination: str = "none",
+    table: str | None = None,
+    fail_on_error: bool = False,
+    concurrency: int = 8,
+    **sink_options,
+) -> DataFrame:
+    """Fetch every request through ``transport``, land the responses, then run ``forecast_etl``.
+
+    Responses are landed before anything reads them, so the source is called
+    once per request however many actions follow.  With ``fail_on_error`` a
+    single failed fetch stops the run before any sink is written; otherwise
+    failed runs are reported and excluded.
+    """
+    from envcast.sources.fetch import fetch_responses
+
+    check_destination(destination)
+    spark = requests.sparkSession
+    fetch_responses(requests, transport, concurrency).write.mode("overwrite").parquet(f"{work_dir}/responses")
+    landed = spark.read.parquet(f"{work_dir}/responses")
+    if fail_on_error:
+        failed = landed.filter(F.col("error").isNotNull()).select("run_id", "feed", "error").limit(5).collect()
+        if failed:
+            raise FetchFailed(f"source fetch failed: {[r.asDict() for r in failed]}")
+    return forecast_etl(landed, work_dir, destination, table, **sink_options)

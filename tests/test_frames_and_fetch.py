@@ -53,3 +53,29 @@ def test_fetch_with_injected_transport(spark):
     assert errors == {2: "fetch_error"}
     rows = payloads.decode_feed(df, "forecast").orderBy("time_utc").collect()
     assert len(rows) == 2 and rows[1][WEATHER_MEASURES[1]] == 2.0
+
+
+def test_fetch_and_load_end_to_end(spark, scratch):
+    from envcast.plans.responses import FetchFailed, fetch_and_load
+
+    # A made-up transport: forecast and air responses with two hours each; location 2 fails.
+    def transport(req):
+        if req["location_id"] == 2:
+            raise ConnectionError("refused")
+        n = len(req["variables"])
+        return {
+            "latitude": 1.0, "longitude": 2.0, "elevation": 3.0, "timezone": "UTC", "timezone_abbreviation": "UTC",
+            "utc_offset_seconds": 0, "time_start": 1735689600, "time_end": 1735696800, "interval_seconds": 3600,
+            "series": [[10.0, 11.0] for _ in range(n)],
+        }
+
+    schema = "response_id long, run_id long, location_id long, feed string, latitude double, longitude double, timezone string, start_date date, end_date date"
+    rows = []
+    for loc, run in ((1, 100), (2, 200)):
+        for i, feed in enumerate(("forecast", "air_quality")):
+            rows.append((run * 10 + i, run, loc, feed, 0.0, 0.0, "UTC", date(2025, 1, 1), date(2025, 1, 8)))
+    requests = spark.createDataFrame(rows, schema)
+    out = fetch_and_load(requests, transport, scratch)
+    assert sorted((r["location_id"], r["date"].hour) for r in out.collect()) == [(1, 0), (1, 1)]
+    with pytest.raises(FetchFailed):
+        fetch_and_load(requests, transport, scratch + "/strict", fail_on_error=True)
