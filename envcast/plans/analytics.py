@@ -82,3 +82,20 @@ def pollen_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct forecast hours per location."""
     return analytics.approx_distinct_hours(read_table(spark, base_dir, "weather_hourly"))
+
+
+def current_scored_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One scored row per location-hour from the latest fetch of each feed.
+
+    Each feed keeps, per (location_id, date, utc_offset_seconds), the row of
+    its latest fetch (then largest run_id); the two are matched on that true
+    hour and scored and flagged.  This is the forecast a dashboard shows now.
+    """
+    from envcast.operators.scoring import score_hours
+    from envcast.schemas import AIR_MEASURES, FLAGS, MEASURES, SCORES, WEATHER_MEASURES
+    from envcast.streaming.upsert import UPSERT_KEY, latest_per_key
+
+    w = latest_per_key(read_weather(spark, base_dir), WEATHER_MEASURES).select(*UPSERT_KEY, *WEATHER_MEASURES)
+    a = latest_per_key(read_air(spark, base_dir), AIR_MEASURES).select(*UPSERT_KEY, *AIR_MEASURES)
+    merged = w.join(a, UPSERT_KEY, "inner").select(*UPSERT_KEY, *MEASURES)
+    return score_hours(merged).select(*UPSERT_KEY, *MEASURES, *SCORES, *FLAGS)
