@@ -45,8 +45,8 @@ def clean_scored(scored: DataFrame) -> DataFrame:
 def enrich(weather: DataFrame, air: DataFrame) -> DataFrame:
     """The enriched hourly table: location_id, run_id, date and the 37 output columns.
 
-    Distinct merged hours are already free of copies, so the only shuffle
-    after the merge is the one that groups each series for the fill.
+    Distinct merged hours are already free of copies, and the merge leaves
+    its rows partitioned by series, so the fill runs without another shuffle.
     """
     return fill_gaps(scored_counted(weather, air).drop(COPIES)).select(*ENRICHED_COLUMNS)
 
