@@ -1,40 +1,44 @@
 """Dense surrogate keys without a single-partition window.
 
-A global ``row_number()`` moves every row into one task.  Instead the rows
-are materialised once (so their partitioning is fixed across the two passes),
-each partition's row count is taken from ``monotonically_increasing_id``
-(partition index in the upper bits, row index in the lower 33 bits), and a
-running offset per partition - a table with one row per partition - is
-broadcast back.  Keys are 1..n without gaps.
+A global ``row_number()`` moves every row into one task.  Instead each row is
+tagged with ``monotonically_increasing_id`` (partition index in the upper
+bits, position in the partition in the lower 33 bits) and the tagged rows
+are written once to a fresh folder under the shared checkpoint directory, so
+the tags are fixed by a single computation.  Each partition's row count then
+gives a running offset per partition - a table with one row per partition -
+which is broadcast back.  Keys are 1..n without gaps.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    from envcast.workspace import checkpoint_root
+def _tagged_copy(df: DataFrame) -> DataFrame:
+    from envcast.workspace import job_dir
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = job_dir(df.sparkSession, "keys", uuid.uuid4().hex)
+    df.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def sequential_ids(df: DataFrame, id_col: str, order_by: list[str] | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n.
 
     With ``order_by`` the numbers follow that (unique) ordering: rows are
-    range-partitioned and sorted within partitions, so partition order and
-    row order together give the global order.  Without it the order is the
-    physical one.
+    range-partitioned and sorted within partitions before tagging, so the
+    partition index and the position inside it give the global order.
+    Without it the numbering follows the physical layout.
     """
     if order_by:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
-    tagged = _materialise(df.withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = _tagged_copy(df)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
