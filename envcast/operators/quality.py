@@ -71,6 +71,21 @@ def value_counts(long: DataFrame) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.sum("w").alias("cnt"))
 
 
+def _landed(df: DataFrame) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared checkpoint directory and read back.
+
+    The value counts feed several aggregates and joins; landing them means
+    the profiled rows are unpivoted and counted exactly once.
+    """
+    import uuid
+
+    from envcast.workspace import job_dir
+
+    path = job_dir(df.sparkSession, "profile", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def moments(freq: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample deviation, min, max per column from its value counts.
 
@@ -191,7 +206,7 @@ def summary_statistics(
     ``weight`` names a column giving how many identical rows each row stands for.
     """
     long = long_values(df, columns, weight)
-    freq = value_counts(long)
+    freq = _landed(value_counts(long))
     stats = moments(freq, columns)
     quant = approx_quantiles(long) if approximate else exact_quantiles(long, freq=freq)
     wide_q = quant.groupBy("column_name").agg(
