@@ -69,3 +69,36 @@ def test_upsert_latest_fetch_wins_in_any_order(spark, scratch):
     # The newer run wins its two hours, NULL measure included; the third hour keeps the old run.
     assert [r[1] for r in results[0]] == [2, 2, 1]
     assert results[0][0][2] is None
+
+
+def test_upsert_stream_resumes_after_stop(spark, scratch):
+    from envcast.streaming.upsert import latest_per_key, upsert_writer
+
+    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
+    create_target(spark, target, WEATHER_MEASURES)
+    old = _hours(spark, 1, F0, 4, 10.0)
+    new = _hours(spark, 2, F0 + timedelta(days=1), 2, 30.0)
+    late_old = _hours(spark, 3, F0 - timedelta(days=1), 4, 99.0, ingested=F0 + timedelta(days=5))
+
+    def run():
+        q = (
+            read_landing(spark, landing, WEATHER_SCHEMA, files_per_batch=1)
+            .writeStream.foreachBatch(upsert_writer(target, WEATHER_MEASURES))
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+
+    old.write.mode("append").parquet(landing)
+    run()
+    # Stopped; more rows land, including a late row of an older fetch, then the stream restarts.
+    new.write.mode("append").parquet(landing)
+    late_old.write.mode("append").parquet(landing)
+    run()
+    run()
+    got = sorted(tuple(r) for r in read_target(spark, target, WEATHER_MEASURES).drop("day").collect())
+    everything = old.unionByName(new).unionByName(late_old)
+    want = sorted(tuple(r) for r in latest_per_key(everything, WEATHER_MEASURES).collect())
+    assert got == want
+    assert [r[3] for r in got] == [2, 2, 1, 1]
