@@ -9,14 +9,14 @@ from envcast.operators.align import repeated_local_hours
 from envcast.operators.quality import late_arrivals, range_violations, rows_in_range
 from envcast.plans.enrich import enrich
 from envcast.sources.tables import read_air, read_table, read_weather
-from envcast.workspace import job_dir
+from envcast.workspace import run_dir
 
 FEED_KEYS = ["location_id", "run_id", "date", "utc_offset_seconds"]
 
 
 def validate_hourly_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values outside physical ranges; offending rows are quarantined, clean rows passed on."""
-    out = job_dir(spark, "validate_hourly_ranges")
+    out = run_dir(spark, "validate_hourly_ranges")
     found = None
     for name, feed in (("weather_hourly", read_weather(spark, base_dir)), ("air_hourly", read_air(spark, base_dir))):
         ok = rows_in_range(feed)

@@ -20,7 +20,7 @@ from envcast.operators.quality import null_counts, summary_statistics
 from envcast.operators.scoring import score_hours
 from envcast.schemas import ENRICHED_COLUMNS
 from envcast.sources.tables import read_air, read_weather
-from envcast.workspace import job_dir
+from envcast.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -133,7 +133,7 @@ def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score, flag, deduplicate and gap-fill every merged forecast hour, with diagnostics and stage counts."""
-    out, _ = run_enrichment(read_weather(spark, base_dir), read_air(spark, base_dir), job_dir(spark, "enrich_hourly"))
+    out, _ = run_enrichment(read_weather(spark, base_dir), read_air(spark, base_dir), run_dir(spark, "enrich_hourly"))
     return out
 
 
@@ -214,7 +214,7 @@ def backward_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts after each stage, observed while the enrichment runs."""
     _, run = run_enrichment(
-        read_weather(spark, base_dir), read_air(spark, base_dir), job_dir(spark, "stage_metrics"), with_diagnostics=False
+        read_weather(spark, base_dir), read_air(spark, base_dir), run_dir(spark, "stage_metrics"), with_diagnostics=False
     )
     return spark.createDataFrame(run.stage_counts(), "stage string, rows bigint")
 

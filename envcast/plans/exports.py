@@ -11,7 +11,7 @@ from envcast.schemas import AIR_MEASURES, ENRICHED_SCHEMA, FLAGS, MEASURES, SCOR
 from envcast.sinks.writers import read_csv, write_csv, write_table
 from envcast.sources import csv_exports
 from envcast.sources.tables import read_air, read_table, read_weather
-from envcast.workspace import job_dir
+from envcast.workspace import job_dir, run_dir
 
 
 # The scored CSV rows: export keys, measures and scores as DOUBLE, flags as INT.
@@ -42,7 +42,7 @@ def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed export lines with the reason, written to a quarantine table."""
-    out = job_dir(spark, "csv_line_validation", "quarantine")
+    out = run_dir(spark, "csv_line_validation") + "/quarantine"
     csv_exports.line_problems(_lines(spark, base_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -50,7 +50,7 @@ def csv_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_scan_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed hourly rows of the weather exports; unparseable lines are quarantined."""
     rows, quarantined = csv_exports.scan_feed(_lines(spark, base_dir), "weather_soil")
-    quarantined.write.mode("overwrite").parquet(job_dir(spark, "csv_scan_weather", "quarantine"))
+    quarantined.write.mode("overwrite").parquet(run_dir(spark, "csv_scan_weather") + "/quarantine")
     return rows.select("file_name", "line_no", "location_id", "date", *WEATHER_MEASURES)
 
 
@@ -73,7 +73,7 @@ def csv_staged(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def csv_staged_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV exports joined on local time, scored and flagged, written back as CSV."""
-    return csv_staged(_lines(spark, base_dir), job_dir(spark, "csv_staged_scoring"))
+    return csv_staged(_lines(spark, base_dir), run_dir(spark, "csv_staged_scoring"))
 
 
 STAGING_TABLE = "envcast.staging_environmental_raw"

@@ -12,7 +12,7 @@ from envcast.plans.enrich import run_enrichment
 from envcast.sinks.writers import check_destination, write_jdbc, write_table
 from envcast.sources import payloads
 from envcast.sources.tables import read_table
-from envcast.workspace import job_dir
+from envcast.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +23,14 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good forecast responses decoded to typed hourly rows, landed as a table."""
-    out = job_dir(spark, "decode_weather_payloads")
+    out = run_dir(spark, "decode_weather_payloads")
     payloads.decode_feed(_responses(spark, base_dir), "forecast").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def decode_air_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good air-quality responses decoded to typed hourly rows, landed as a table."""
-    out = job_dir(spark, "decode_air_payloads")
+    out = run_dir(spark, "decode_air_payloads")
     payloads.decode_feed(_responses(spark, base_dir), "air_quality").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -116,7 +116,7 @@ def forecast_etl(
 
 def forecast_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole fetch-to-table job over landed responses, without a sink."""
-    return forecast_etl(_responses(spark, base_dir), job_dir(spark, "forecast_etl_run"), destination="none")
+    return forecast_etl(_responses(spark, base_dir), run_dir(spark, "forecast_etl_run"), destination="none")
 
 
 class FetchFailed(RuntimeError):

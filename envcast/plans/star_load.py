@@ -19,7 +19,7 @@ from envcast.plans.enrich import enrich
 from envcast.schemas import ENRICHED_COLUMNS
 from envcast.sinks.writers import write_jdbc, write_table
 from envcast.sources.tables import read_air, read_table, read_weather
-from envcast.workspace import job_dir
+from envcast.workspace import job_dir, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -99,14 +99,14 @@ def build_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of staging, time dimension and fact after a star load."""
-    _, report = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), job_dir(spark, "star_counts"))
+    _, report = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), run_dir(spark, "star_counts"))
     cols = ["staging_rows", "dim_datetime_rows", "fact_rows"]
     return spark.createDataFrame([tuple(int(report[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
 
 
 def foreign_key_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared foreign keys of the star with checked and orphan row counts."""
-    out = job_dir(spark, "star_report")
+    out = run_dir(spark, "star_report")
     written, _ = build_star(_staging(spark, base_dir), read_table(spark, base_dir, "locations"), out)
     return star.foreign_key_report(written["fact_environmental_conditions"], written)
 

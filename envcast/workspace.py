@@ -32,3 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's outputs below the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), "envcast", *parts])
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, so an earlier run's results stay readable."""
+    import uuid
+
+    return job_dir(spark, name, f"run-{uuid.uuid4().hex}")
