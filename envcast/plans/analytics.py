@@ -20,8 +20,8 @@ def validate_hourly_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     found = None
     for name, feed in (("weather_hourly", read_weather(spark, base_dir)), ("air_hourly", read_air(spark, base_dir))):
         ok = rows_in_range(feed)
-        feed.filter(~ok).write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-        feed.filter(ok).write.mode("overwrite").parquet(f"{out}/clean/{name}")
+        feed.filter(~ok).write.parquet(f"{out}/quarantine/{name}")
+        feed.filter(ok).write.parquet(f"{out}/clean/{name}")
         v = range_violations(feed, name, FEED_KEYS)
         found = v if found is None else found.unionByName(v)
     return found

@@ -11,7 +11,7 @@ from envcast.schemas import AIR_MEASURES, ENRICHED_SCHEMA, FLAGS, MEASURES, SCOR
 from envcast.sinks.writers import read_csv, write_csv, write_table
 from envcast.sources import csv_exports
 from envcast.sources.tables import read_air, read_table, read_weather
-from envcast.workspace import job_dir, run_dir
+from envcast.workspace import fresh_name, job_dir, run_dir
 
 
 # The scored CSV rows: export keys, measures and scores as DOUBLE, flags as INT.
@@ -43,14 +43,14 @@ def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed export lines with the reason, written to a quarantine table."""
     out = run_dir(spark, "csv_line_validation") + "/quarantine"
-    csv_exports.line_problems(_lines(spark, base_dir)).write.mode("overwrite").parquet(out)
+    csv_exports.line_problems(_lines(spark, base_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def csv_scan_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed hourly rows of the weather exports; unparseable lines are quarantined."""
     rows, quarantined = csv_exports.scan_feed(_lines(spark, base_dir), "weather_soil")
-    quarantined.write.mode("overwrite").parquet(run_dir(spark, "csv_scan_weather") + "/quarantine")
+    quarantined.write.parquet(run_dir(spark, "csv_scan_weather") + "/quarantine")
     return rows.select("file_name", "line_no", "location_id", "date", *WEATHER_MEASURES)
 
 
@@ -58,12 +58,13 @@ def csv_staged(lines: DataFrame, out_dir: str) -> DataFrame:
     """Scan both export feeds, match them on (location_id, export, date), score and flag.
 
     No deduplication or filling: repeated lines multiply rows.  Quarantined
-    lines and the scored rows are written under ``out_dir``.
+    lines and the scored rows are written to a new run folder under ``out_dir``.
     """
     spark = lines.sparkSession
+    out_dir = f"{out_dir}/{fresh_name()}"
     weather, bad_w = csv_exports.scan_feed(lines, "weather_soil", keep_lines=False)
     air, bad_a = csv_exports.scan_feed(lines, "air_quality_pollen", keep_lines=False)
-    bad_w.unionByName(bad_a).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad_w.unionByName(bad_a).write.parquet(f"{out_dir}/quarantine")
     keys = ["location_id", "export", "date"]
     merged = weather.select(*keys, *WEATHER_MEASURES).join(air.select(*keys, *AIR_MEASURES), keys, "inner")
     scored = score_hours(merged.select(*keys, *MEASURES)).select(*keys, *MEASURES, *SCORES, *FLAGS)

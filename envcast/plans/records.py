@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envcast.sources import raw_json
 from envcast.sources.tables import read_table
-from envcast.workspace import job_dir
+from envcast.workspace import fresh_name, job_dir
 
 
 def land_records(records: DataFrame, landing_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def land_records(records: DataFrame, landing_dir: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(e):
             raise
     rows.write.mode("append").parquet(table)
-    raw_json.quarantined_records(records).write.mode("overwrite").parquet(f"{landing_dir}/quarantine")
+    raw_json.quarantined_records(records).write.parquet(f"{landing_dir}/quarantine/{fresh_name()}")
     return spark.read.parquet(table)
 
 

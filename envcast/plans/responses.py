@@ -12,7 +12,7 @@ from envcast.plans.enrich import run_enrichment
 from envcast.sinks.writers import check_destination, write_jdbc, write_table
 from envcast.sources import payloads
 from envcast.sources.tables import read_table
-from envcast.workspace import run_dir
+from envcast.workspace import fresh_name, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +24,14 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good forecast responses decoded to typed hourly rows, landed as a table."""
     out = run_dir(spark, "decode_weather_payloads")
-    payloads.decode_feed(_responses(spark, base_dir), "forecast").write.mode("overwrite").parquet(out)
+    payloads.decode_feed(_responses(spark, base_dir), "forecast").write.parquet(out)
     return spark.read.parquet(out)
 
 
 def decode_air_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good air-quality responses decoded to typed hourly rows, landed as a table."""
     out = run_dir(spark, "decode_air_payloads")
-    payloads.decode_feed(_responses(spark, base_dir), "air_quality").write.mode("overwrite").parquet(out)
+    payloads.decode_feed(_responses(spark, base_dir), "air_quality").write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -84,22 +84,23 @@ def forecast_etl(
 ) -> DataFrame:
     """Decode both feeds, merge, score, clean and publish the enriched hourly table.
 
-    Decoded hours are landed before scoring, so every later stage reads one
-    fixed forecast.  Runs with a failed or malformed response are reported
+    Decoded hours are landed (in a new run folder under ``work_dir``) before
+    scoring, so every later stage reads one fixed forecast.  Runs with a failed or malformed response are reported
     and yield no rows.  ``destination`` is ``none``, ``database`` or
     ``catalog``; the destination is replaced on every run.  ``table_path``
     places a catalog table's files (an external table).
     """
     check_destination(destination)
     spark = responses.sparkSession
+    work_dir = f"{work_dir}/{fresh_name()}"
     errors = payloads.source_errors(responses)
-    errors.write.mode("overwrite").parquet(f"{work_dir}/source_errors")
+    errors.write.parquet(f"{work_dir}/source_errors")
     reported = spark.read.parquet(f"{work_dir}/source_errors")
     log.info("responses not usable: %s", reported.groupBy("reason").count().collect())
     runs = usable_runs(responses)
     for feed, name in (("forecast", "weather"), ("air_quality", "air")):
         decoded = payloads.decode_feed(responses, feed).join(runs, "run_id", "left_semi")
-        decoded.write.mode("overwrite").parquet(f"{work_dir}/{name}_decoded")
+        decoded.write.parquet(f"{work_dir}/{name}_decoded")
     weather = spark.read.parquet(f"{work_dir}/weather_decoded")
     air = spark.read.parquet(f"{work_dir}/air_decoded")
     enriched, _ = run_enrichment(weather, air, f"{work_dir}/enrich")
@@ -144,8 +145,9 @@ def fetch_and_load(
 
     check_destination(destination)
     spark = requests.sparkSession
-    fetch_responses(requests, transport, concurrency).write.mode("overwrite").parquet(f"{work_dir}/responses")
-    landed = spark.read.parquet(f"{work_dir}/responses")
+    landing = f"{work_dir}/{fresh_name()}/responses"
+    fetch_responses(requests, transport, concurrency).write.parquet(landing)
+    landed = spark.read.parquet(landing)
     if fail_on_error:
         failed = landed.filter(F.col("error").isNotNull()).select("run_id", "feed", "error").limit(5).collect()
         if failed:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envcast.sources.tables import nan_as_null
+from envcast.workspace import checkpoint_root
 
 UPSERT_KEY = ["location_id", "date", "utc_offset_seconds"]
 
@@ -41,7 +42,7 @@ def target_schema(measures: list[str]) -> T.StructType:
 
 def create_target(spark: SparkSession, target: str, measures: list[str]) -> None:
     """An empty current-forecast table, partitioned by local forecast day."""
-    spark.createDataFrame([], target_schema(measures)).write.mode("overwrite").partitionBy("day").parquet(target)
+    spark.createDataFrame([], target_schema(measures)).write.partitionBy("day").parquet(target)
 
 
 def read_target(spark: SparkSession, target: str, measures: list[str]) -> DataFrame:
@@ -54,22 +55,24 @@ def merge_batch(batch: DataFrame, target: str, measures: list[str]) -> None:
     spark = batch.sparkSession
     incoming = latest_per_key(nan_as_null(batch.select("location_id", "run_id", "date", "utc_offset_seconds", "fetched_at", *measures)), measures)
     incoming = incoming.withColumn("day", F.to_date("date")).persist()
-    staging = f"{target}_merge"
     days = incoming.select("day").distinct()
     # A semi join on the partition column lets dynamic partition pruning skip untouched days.
     current = read_target(spark, target, measures).join(days, "day", "left_semi").drop("day")
     merged = latest_per_key(current.unionByName(incoming.drop("day")), measures).withColumn("day", F.to_date("date"))
-    # The merge is staged first: a table cannot be overwritten while it is read.
+    # A table cannot be overwritten while it is read, so the merge is cut from
+    # its lineage with a reliable checkpoint (computed once thanks to persist).
     # Rebalancing on the partition column writes each day with few files; AQE splits a hot day.
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    checkpoint_root(spark)
+    merged = merged.persist()
+    staged = merged.checkpoint(eager=True)
     (
-        spark.read.parquet(f"{staging}/merged")
-        .hint("rebalance", "day")
+        staged.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(target)
     )
+    merged.unpersist()
     incoming.unpersist()
 
 

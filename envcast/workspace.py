@@ -36,6 +36,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so an earlier run's results stay readable."""
+    return job_dir(spark, name, fresh_name())
+
+
+def fresh_name() -> str:
+    """A new folder name for one run; writes below it never replace anything."""
     import uuid
 
-    return job_dir(spark, name, f"run-{uuid.uuid4().hex}")
+    return f"run-{uuid.uuid4().hex}"
