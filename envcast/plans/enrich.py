@@ -18,9 +18,9 @@ from envcast.operators.align import COPIES, expand_copies, merge_counted, merge_
 from envcast.operators.cleaning import drop_duplicates, fill_gaps
 from envcast.operators.quality import null_counts, summary_statistics
 from envcast.operators.scoring import score_hours
-from envcast.schemas import ENRICHED_COLUMNS
+from envcast.schemas import ENRICHED_COLUMNS, SERIES_KEYS
 from envcast.sources.tables import read_air, read_weather
-from envcast.workspace import fresh_name, run_dir
+from envcast.workspace import fresh_name, land_bucketed, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -96,22 +96,23 @@ def diagnostics(scored: DataFrame) -> dict[str, DataFrame]:
 def run_enrichment(weather: DataFrame, air: DataFrame, out_dir: str, with_diagnostics: bool = True) -> tuple[DataFrame, EnrichRun]:
     """Run the enrichment end to end and land its output.
 
-    The distinct scored hours (with copy counts) are written once to a new
-    run folder under ``out_dir`` so the diagnostics and the fill read the same rows without
-    recomputing the merge.  The diagnostics (a few dozen rows) and the
-    per-stage row counts are logged.  Returns the landed enriched table and
-    the run with its observations.
+    The distinct scored hours (with copy counts) are landed once, as a table
+    bucketed by series, so the diagnostics and the fill read the same rows
+    without recomputing the merge, and the fill needs no shuffle.  The
+    diagnostics (a few dozen rows) and the per-stage row counts are logged.
+    The enriched rows go to a new run folder under ``out_dir``.  Returns the
+    landed enriched table and the run with its observations.
     """
     spark = weather.sparkSession
     out_dir = f"{out_dir}/{fresh_name()}"
     run = EnrichRun(weather, air)
-    run.scored().write.parquet(f"{out_dir}/scored")
-    scored = spark.read.parquet(f"{out_dir}/scored")
+    scored, work_table = land_bucketed(run.scored(), SERIES_KEYS, "scored_hours")
     if with_diagnostics:
         for name, df in diagnostics(scored).items():
             rows = df.collect()
             log.info("%s: %s", name, [r.asDict() for r in rows])
     run.cleaned(scored).write.parquet(f"{out_dir}/enriched")
+    spark.sql(f"DROP TABLE IF EXISTS {work_table}")
     for stage, n in run.stage_counts():
         log.info("stage %s: %d rows", stage, n)
     return spark.read.parquet(f"{out_dir}/enriched"), run

@@ -44,3 +44,26 @@ def fresh_name() -> str:
     import uuid
 
     return f"run-{uuid.uuid4().hex}"
+
+
+WORK_SCHEMA = "envcast_work"
+
+
+def land_bucketed(df, keys: list[str], name: str):
+    """Write ``df`` once as a table bucketed by ``keys`` in a fresh folder.
+
+    Returns the table as a DataFrame and its name.  The table is external:
+    dropping it when the run is done removes only its catalog entry.
+
+    Reading a bucketed table keeps its hash partitioning by ``keys``, so a
+    later window or aggregate on those keys runs without a shuffle.  The
+    table lives in a work schema whose files sit under the shared checkpoint
+    folder; the bucket count is the session's shuffle partition count.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {WORK_SCHEMA} LOCATION '{job_dir(spark, 'catalog', WORK_SCHEMA)}'")
+    run = fresh_name()
+    table = f"{WORK_SCHEMA}.{name}_{run.replace('-', '_')}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *keys).format("parquet").option("path", job_dir(spark, "tables", name, run)).saveAsTable(table)
+    return spark.table(table), table
