@@ -163,7 +163,7 @@ def table_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(_staging(spark, base_dir), "spark_catalog.envcast.hourly_enriched", job_dir(spark, "tables", "hourly_enriched"))
 
 
-def jdbc_sink(spark: SparkSession, base_dir: str, table: str = "open_meteo_merged", options: dict | None = None) -> DataFrame:
+def jdbc_sink(spark: SparkSession, base_dir: str, table: str = "hourly_enriched", options: dict | None = None) -> DataFrame:
     """The enriched table written to a database table (dropped and recreated) and read back.
 
     Connection settings come from ``options`` or the DB_* environment
