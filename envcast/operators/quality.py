@@ -204,11 +204,16 @@ def summary_statistics(
     """count, mean, sample deviation, min, interpolated quartiles and max per column.
 
     ``weight`` names a column giving how many identical rows each row stands for.
+    The exact profile derives everything from landed per-value counts; the
+    approximate one is a single aggregate with quantile sketches and no
+    shuffle of distinct values.
     """
     long = long_values(df, columns, weight)
+    if approximate:
+        return _approximate_profile(long, columns)
     freq = _landed(value_counts(long))
     stats = moments(freq, columns)
-    quant = approx_quantiles(long) if approximate else exact_quantiles(long, freq=freq)
+    quant = exact_quantiles(long, freq=freq)
     wide_q = quant.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"p{int(q * 100)}") for q in QUARTILES]
     )
@@ -218,6 +223,30 @@ def summary_statistics(
     )
 
 
+def _approximate_profile(long: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:
+    """One pass: moments and sketch quartiles per column, each weighted row fed once per unit of weight."""
+    expanded = long.select("column_name", F.explode(F.array_repeat("value", F.col("w").cast("int"))).alias("value"))
+    stats = expanded.groupBy("column_name").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.percentile_approx("value", list(QUARTILES), accuracy).alias("qs"),
+        F.max("value").alias("max"),
+    )
+    names = long.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    # One row per profiled column.
+    return names.join(F.broadcast(stats), "column_name", "left").select(
+        "column_name",
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean",
+        "stddev",
+        "min",
+        *[F.col("qs")[i].alias(f"p{int(q * 100)}") for i, q in enumerate(QUARTILES)],
+        "max",
+    )
+
+
 def null_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
     """(column_name, null_count) for every column, from one global aggregate.
 

@@ -1,6 +1,8 @@
 """Properties: approximate quartiles stay within their rank tolerance; a location's result
 does not depend on the other locations or on partitioning."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from envcast.operators.align import COPIES
@@ -18,6 +20,11 @@ def test_approx_quartiles_within_tolerance(spark, data_dir):
     for name, e in exact.items():
         a = approx[name]
         assert a["count"] == e["count"] and a["min"] == e["min"] and a["max"] == e["max"]
+        for key in ("mean", "stddev"):
+            if e[key] is None:
+                assert a[key] is None
+            else:
+                assert math.isclose(a[key], e[key], rel_tol=1e-9, abs_tol=1e-12), (name, key)
         if e["count"] == 0:
             assert a["p50"] is None
             continue
