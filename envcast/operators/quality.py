@@ -184,20 +184,6 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES, freq: DataFrame | None = None
     )
 
 
-def approx_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> DataFrame:
-    """(column_name, q, value) from bounded-memory quantile sketches (rank error 1/accuracy).
-
-    Weighted values are fed to the sketch once per unit of weight, inside the
-    task that holds them.
-    """
-    long = long.select("column_name", F.explode(F.array_repeat("value", F.col("w").cast("int"))).alias("value"))
-    agg = long.groupBy("column_name").agg(F.percentile_approx("value", list(qs), accuracy).alias("vals"))
-    return agg.select(
-        "column_name",
-        F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("vals").alias("value"))),
-    )
-
-
 def summary_statistics(
     df: DataFrame, columns: list[str] = PROFILED_COLUMNS, approximate: bool = False, weight: str | None = None
 ) -> DataFrame:
