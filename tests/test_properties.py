@@ -71,3 +71,16 @@ def test_attach_raw_payload_is_repeatable(spark, scratch):
     assert first.columns == second.columns == ["x", "raw_data"]
     assert second.filter(F.col("raw_data").isNotNull()).count() == 0
     assert second.count() == 3
+
+
+def test_range_validation_splits_rows_exactly(spark, data_dir):
+    from envcast.operators.quality import range_violations, rows_in_range
+    from envcast.sources.tables import read_weather
+
+    feed = read_weather(spark, str(data_dir / "odd"))
+    ok = rows_in_range(feed)
+    clean, quarantined = feed.filter(ok).count(), feed.filter(~ok).count()
+    assert clean + quarantined == feed.count()
+    keys = ["location_id", "run_id", "date", "utc_offset_seconds"]
+    flagged = range_violations(feed, "weather_hourly", keys).select(*keys).distinct().count()
+    assert flagged == feed.filter(~ok).select(*keys).distinct().count()
