@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,32 @@ def connected_components(edges: DataFrame, name: str) -> DataFrame:
         if now == before:
             return stars.union(stars.select("b", "b").distinct()).toDF("node", "component")
         before = now
+
+
+def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest reachable node of each of ``n`` nodes under the links ``a[i] - b[i]``."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], low)
+        np.minimum.at(new, label[b], low)
+        while (new[new] != new).any():
+            new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def linked_groups(groups: DataFrame, found: DataFrame, node: str, name: str) -> DataFrame:
+    """Add ``n_links`` and ``component_id`` to groups of ``copies`` equal items.
+
+    ``found`` holds what tasks report: rows ``(a, a, links)`` with links of
+    node ``a``, and rows ``(a, b, 0)`` for nodes that links connect.
+    """
+    links = found.filter("a = b").groupBy("a").agg(F.sum("links").alias("links"))
+    reach = connected_components(found.filter("a != b").select("a", "b"), name)
+    joined = groups.join(links, groups[node] == links["a"], "left").join(reach, groups[node] == reach["node"], "left")
+    return joined.select(
+        *groups.columns, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", node).alias("component_id")
+    )

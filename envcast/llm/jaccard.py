@@ -10,8 +10,8 @@ without the parts of the product that cannot hold a link:
 2. Documents connected by such agreements form families.  Within a family the
    sparse product accumulates overlap counts, column block by column block,
    for pairs whose sizes allow a link; a large family is multiplied in tiles.
-3. A tile returns link counts and a spanning forest instead of its pairs, and
-   the forests are joined to connected components.
+3. A tile returns link counts and what is connected instead of its pairs, and
+   these parts are joined to connected components.
 
 Every step is exact: no pair is sampled away and no family is capped.
 """
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from envcast.llm.components import connected_components
+from envcast.llm.components import connected_components, linked_groups, local_components
 from envcast.llm.storage import saved, small_side
 from envcast.llm.words import NOT_SPACE, grams, mixed, words
 
@@ -190,25 +190,6 @@ def overlap_links(left: list[np.ndarray], right: list[np.ndarray], threshold: Fr
     return linked
 
 
-def spanning_forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Edges (row, column) that connect what the links of a bipartite matrix connect."""
-    new_row, new_col, edges = np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool), []
-    for root in range(linked.shape[0]):
-        if not new_row[root]:
-            continue
-        new_row[root], rows = False, [root]
-        while rows:
-            r = rows.pop()
-            for c in np.flatnonzero(linked[r] & new_col):
-                new_col[c] = False
-                edges.append((r, int(c)))
-                more = np.flatnonzero(linked[:, c] & new_row)
-                new_row[more] = False
-                edges += [(int(m), int(c)) for m in more]
-                rows += more.tolist()
-    return edges
-
-
 def _tile_links(size: int, threshold: Fraction):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -224,8 +205,8 @@ def _tile_links(size: int, threshold: Fraction):
             out.append(pd.DataFrame({"a": ids[rows], "b": ids[rows], "links": linked @ copies[cols]}))
             if not (rows & cols).any():
                 out.append(pd.DataFrame({"a": ids[cols], "b": ids[cols], "links": linked.T @ copies[rows]}))
-            edges = spanning_forest(linked)
-            out.append(pd.DataFrame({"a": [ids[rows][r] for r, _ in edges], "b": [ids[cols][c] for _, c in edges], "links": 0}))
+            nodes, (r, c) = np.concatenate([ids[rows], ids[cols]]), np.nonzero(linked)
+            out.append(pd.DataFrame({"a": nodes, "b": nodes[local_components(len(nodes), r, c + rows.sum())], "links": 0}))
         return pd.concat(out).astype("int64")
 
     return run
@@ -278,11 +259,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
         once.groupBy("tile", "i", "j").applyInPandas(_tile_links(size, threshold), "a long, b long, links long"), "shingle-links"
     )
 
-    links = found.filter("a = b").groupBy("a").agg(F.sum("links").alias("links"))
-    reach = connected_components(found.filter("a != b").select("a", "b"), "shingle-components")
-    answer = groups.join(links, groups["doc_id"] == links["a"], "left").join(reach, groups["doc_id"] == reach["node"], "left").select(
-        "key", "check", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    answer = linked_groups(groups, found, "doc_id", "shingle-components").drop("doc_id", "copies")
     rows = marked.select("doc_id", "n_shingles", "key", "check")
     linked = F.col("n_shingles") > 0
     return rows.join(answer, ["key", "check"], "left").select(

@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envcast.llm.decontaminate import contamination
+from envcast.llm.embeddings import near_duplicates
+from envcast.llm.html_text import main_text
 from envcast.llm.jaccard import jaccard_groups
 from envcast.llm.packing import packed_sequences
 from envcast.llm.personal_data import KINDS, personal_data
 from envcast.llm.quality import fit_quality, held_out, quality_score
+from envcast.llm.secrets import BASE_RULES, find_secrets
+from envcast.llm.severity import expected_severity, fit_severity
 from envcast.llm.spans import listed
 
 
@@ -64,3 +68,38 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_quality(docs, _table(spark, base_dir, "labels"))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings that links with a cosine of 0.9 or more connect."""
+    return near_duplicates(_table(spark, base_dir, "embeddings"), threshold=0.9)
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of every document, from 0 (harmless) to 2, and whether it counts as toxic.
+
+    The labels only tell toxic from harmless.  Toxic documents count as severe
+    when they are short, where toxic words weigh more.
+    """
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    sizes = docs.join(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id").select("doc_id", "toxic", F.length("text").alias("size"))
+    middle = sizes.filter("toxic = 1").agg(F.percentile_approx("size", 0.5)).first()[0] or 0
+    grades = sizes.select("doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("size") > middle, 1).otherwise(2).alias("grade"))
+    model = fit_severity(docs, grades)
+    scored = docs.select("doc_id", expected_severity(model, F.col("text")).alias("severity"))
+    return scored.withColumn("toxic", F.col("severity") >= 0.5)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of secrets in every document, with counts and a digest of the base rules' matches."""
+    found = find_secrets(_table(spark, base_dir, "documents"))
+    base = F.filter("spans", lambda x: x["rank"] < len(BASE_RULES))
+    return found.select(
+        "doc.doc_id", *(_count(F.col("spans"), rule.kind) for rule in BASE_RULES), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )

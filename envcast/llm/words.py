@@ -43,6 +43,16 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    total: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the words' first ``size`` bytes; a shorter word keeps its own hash."""
+        ends = np.minimum(self.ends, self.starts + size)
+        return _run_hashes(self.total, self.starts, ends)
+
+
+def _run_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mixed((total[ends] - total[starts]) * _power("down", _INVERSE, len(total))[starts])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -106,8 +116,7 @@ def words(column: pa.Array | pa.ChunkedArray, table: np.ndarray, fold: bool = Tr
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         total = np.zeros(len(own) + 1, np.uint64)
         np.cumsum((own.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(own) + 1)[: len(own)], out=total[1:])
-        hashes = mixed((total[ends] - total[starts]) * _power("down", _INVERSE, len(own) + 1)[starts])
-        yield Words(at, own, edge, starts, ends, np.searchsorted(starts, edge), hashes)
+        yield Words(at, own, edge, starts, ends, np.searchsorted(starts, edge), _run_hashes(total, starts, ends), total)
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
