@@ -19,6 +19,7 @@ from envcast.llm.jaccard import jaccard_groups
 from envcast.llm.packing import packed_sequences
 from envcast.llm.personal_data import KINDS, personal_data
 from envcast.llm.quality import fit_quality, held_out, quality_score
+from envcast.llm.repeats import without_repeats
 from envcast.llm.secrets import BASE_RULES, find_secrets
 from envcast.llm.severity import expected_severity, fit_severity
 from envcast.llm.spans import listed
@@ -103,3 +104,13 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc.doc_id", *(_count(F.col("spans"), rule.kind) for rule in BASE_RULES), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    cut = without_repeats(_table(spark, base_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return cut.select(
+        "doc.doc_id", F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

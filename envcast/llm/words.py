@@ -43,16 +43,22 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
-    total: np.ndarray
+    rolling: RollingHash
 
     def prefixes(self, size: int) -> np.ndarray:
         """Hashes of the words' first ``size`` bytes; a shorter word keeps its own hash."""
-        ends = np.minimum(self.ends, self.starts + size)
-        return _run_hashes(self.total, self.starts, ends)
+        return self.rolling(self.starts, np.minimum(self.ends, self.starts + size))
 
 
-def _run_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mixed((total[ends] - total[starts]) * _power("down", _INVERSE, len(total))[starts])
+class RollingHash:
+    """Hashes of any substrings of ``data``, from one running sum."""
+
+    def __init__(self, data: np.ndarray):
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data) + 1)[: len(data)], out=self.total[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.total[ends] - self.total[starts]) * _power("down", _INVERSE, len(self.total))[starts])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -114,9 +120,8 @@ def words(column: pa.Array | pa.ChunkedArray, table: np.ndarray, fold: bool = Tr
             tail = edge[1:][edge[:-1] < edge[1:]] - 1
             stops[tail] = inside[1:-1][tail]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        total = np.zeros(len(own) + 1, np.uint64)
-        np.cumsum((own.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(own) + 1)[: len(own)], out=total[1:])
-        yield Words(at, own, edge, starts, ends, np.searchsorted(starts, edge), _run_hashes(total, starts, ends), total)
+        rolling = RollingHash(own)
+        yield Words(at, own, edge, starts, ends, np.searchsorted(starts, edge), rolling(starts, ends), rolling)
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
