@@ -8,9 +8,11 @@ many times the input, so windows are compared through what they contain:
    share theirs, and so a text is a short list of runs of windows.
 2. Equal runs are repeats as a whole.  That settles copies, however many.
 3. A label with different runs marks the border of a repeat.  One run of each
-   kind is opened there, and its single windows are compared.
+   kind is opened there: its windows are labelled by longer substrings, which
+   gives shorter runs, and steps 2 and 3 are repeated.  Runs that are still
+   open then are compared window by window.
 
-Steps 2 and 3 are pre-aggregated counts by hash, so no group is gathered.
+Comparisons are pre-aggregated counts by hash, so no group is gathered.
 """
 
 from __future__ import annotations
@@ -40,22 +42,26 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.nda
     return pick(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def window_runs(data: np.ndarray, bounds: np.ndarray, length: int, part: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Runs of windows with one label: text, first start, windows, label, content hash, own repeats.
 
+    Labels are the smallest hashes of substrings of ``part`` bytes; ``wanted``
+    tells for each byte whether a window from there counts.
+
     The last tells whether the label occurs at several places of the run, so
     that the run may repeat itself.  Starts count from the text's first byte.
     """
-    half, none = length // 2, np.zeros(0, np.int64)
+    none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none.view(np.uint64), none.view(np.uint64), none.astype(bool)
     rolling = RollingHash(data)
-    places = np.arange(len(data) - half + 1)
-    parts = rolling(places, places + half)
-    width, top = length - half + 1, np.iinfo(np.uint64).max
+    places = np.arange(len(data) - part + 1)
+    parts = rolling(places, places + part)
+    width, top = length - part + 1, np.iinfo(np.uint64).max
     label = sliding(parts, width, np.minimum, top)
     text = np.searchsorted(bounds, np.arange(len(label)), "right") - 1
     fits = np.arange(len(label)) + length <= bounds[text + 1]
+    fits = fits if wanted is None else fits & wanted[: len(fits)]
     new = np.ones(len(label), bool)
     new[1:] = (label[1:] != label[:-1]) | ~fits[:-1]
     begins = np.flatnonzero(new & fits)
@@ -77,17 +83,39 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     return text[begins], begins - bounds[text[begins]], lasts - begins + 1, label[begins], rolling(begins, lasts + length), several
 
 
-def _runs(length: int):
+_RUNS = "key long, first long, windows long, label long, content long, several boolean"
+
+
+def _batch(keys: np.ndarray, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    text, first, windows, label, content, several = found
+    columns = [keys[text], first, windows, label.view(np.int64), content.view(np.int64), several]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "first", "windows", "label", "content", "several"])
+
+
+def _runs(length: int, part: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
-            keys = batch["key"].to_numpy()
             for at, to in pieces(bounds):
-                text, first, windows, label, content, several = window_runs(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[at + text]), pa.array(first), pa.array(windows), pa.array(label.view(np.int64)), pa.array(content.view(np.int64)), pa.array(several)],
-                    ["key", "first", "windows", "label", "content", "several"],
-                )
+                yield _batch(batch["key"].to_numpy()[at:to], window_runs(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], length, part))
+
+    return run
+
+
+def _finer_runs(length: int, part: int):
+    """Shorter runs of the windows in opened runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch["text"])
+            opened = batch["runs"].to_pylist()
+            for at, to in pieces(bounds):
+                wanted = np.zeros(bounds[to] - bounds[at], bool)
+                for row in range(at, to):
+                    for x in opened[row]:
+                        begin = bounds[row] - bounds[at] + x["first"]
+                        wanted[begin : begin + x["windows"]] = True
+                yield _batch(batch["key"].to_numpy()[at:to], window_runs(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], length, part, wanted))
 
     return run
 
@@ -145,13 +173,25 @@ def _cut(length: int) -> Column:
     return cut.asNondeterministic()
 
 
+def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that occur more than once, and by text the runs to open: one of each kind at the borders of repeats."""
+    kinds = runs.groupBy("label", "content").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "windows", "several")).alias("one"))
+    kinds = saved(kinds, "window-run-kinds")
+    labels = kinds.groupBy("label").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).filter("kinds > 1 AND least = 1")
+    border = kinds.join(labels, "label", "left").filter("kinds IS NOT NULL OR (copies = 1 AND one.several)")
+    border = saved(border.select("one.key", F.struct("one.first", "one.windows").alias("run")), "window-runs-opened")
+    by_text = border.groupBy("key").agg(F.collect_list("run").alias("runs"))
+    copies = runs.join(kinds.filter("copies > 1").select("label", "content"), ["label", "content"], "left_semi").select("key", "first", "windows")
+    return copies, F.broadcast(by_text) if border.count() <= BROADCAST_RUNS else by_text
+
+
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which starts at more than one place.
 
     Texts are UTF-8 bytes and strings never span two of them; a string that
     one text holds twice counts, also where both overlap.  All are judged on the
     input, and every copy goes.  ``docs`` needs ``text``; NULL and empty texts
-    stay empty.
+    stay empty.  ``length`` is 4 or more.
 
     Returns each row of ``docs`` as a struct column ``doc``, so no name can
     clash, with ``kept`` (the remaining bytes, which may split a character) and
@@ -159,20 +199,15 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.struct("*").alias("doc"), text.alias("text")).withColumn("key", F.xxhash64("doc", "text"))
-    runs = saved(docs.select("key", "text").mapInArrow(_runs(length), "key long, first long, windows long, label long, content long, several boolean"), "window-runs")
-
-    kinds = runs.groupBy("label", "content").agg(F.count("*").alias("copies"), F.min_by(F.struct("key", "first", "windows", "several"), F.struct("key", "first")).alias("one"))
-    kinds = saved(kinds, "window-run-kinds")
-    labels = kinds.groupBy("label").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).filter("kinds > 1 AND least = 1")
-    border = kinds.join(labels, "label", "left").filter("kinds IS NOT NULL OR (copies = 1 AND one.several)")
-    border = saved(border.select("one.key", F.struct("one.first", "one.windows").alias("run"), "copies"), "window-runs-opened")
-    by_text = border.groupBy("key").agg(F.collect_list("run").alias("runs"))
-    by_text = F.broadcast(by_text) if border.count() <= BROADCAST_RUNS else by_text
-    singles = saved(docs.select("key", "text").join(by_text, "key").mapInArrow(_opened(length), "key long, first long, window long, within boolean"), "windows-opened")
+    texts = docs.select("key", "text")
+    runs = saved(texts.mapInArrow(_runs(length, length // 2), _RUNS), "window-runs")
+    copies, border = _settled(runs)
+    finer = saved(texts.join(border, "key").mapInArrow(_finer_runs(length, length - max(1, length // 16)), _RUNS), "finer-window-runs")
+    finer_copies, border = _settled(finer)
+    singles = saved(texts.join(border, "key").mapInArrow(_opened(length), "key long, first long, window long, within boolean"), "windows-opened")
 
     repeated = singles.filter("NOT within").groupBy("window").count().filter("count > 1").select("window")
     found = singles.filter("NOT within").join(repeated, "window", "left_semi").union(singles.filter("within").select("window", "key", "first", "within"))
-    whole = runs.join(kinds.filter("copies > 1").select("label", "content"), ["label", "content"], "left_semi").select("key", "first", "windows")
-    repeats = whole.union(found.select("key", "first", F.lit(1).cast("long"))).groupBy("key").agg(F.collect_set(F.struct("first", "windows")).alias("repeats"))
+    repeats = copies.union(finer_copies).union(found.select("key", "first", F.lit(1).cast("long"))).groupBy("key").agg(F.collect_set(F.struct("first", "windows")).alias("repeats"))
     cut = docs.join(repeats, "key", "left").select("doc", _cut(length)("text", "repeats").alias("cut"))
     return cut.select("doc", "cut.kept", "cut.removed")
