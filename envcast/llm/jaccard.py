@@ -47,7 +47,7 @@ class Level:
 
 
 def _class_edges(threshold: Fraction) -> float:
-    return float(1 / threshold) ** 2.5
+    return float(1 / threshold) ** 2
 
 
 def _size_class(size: int, threshold: Fraction) -> int:
@@ -115,38 +115,39 @@ def _set_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return mixed(key).view(np.int64), check.view(np.int64)
 
 
-def _lists(owners: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
-    """One list per row of the ``values`` that it owns; ``owners`` is sorted."""
-    ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=rows))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
+def _set_rows(size: int):
+    """Size and hashes of each text's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"], size))
+            keys, checks = _set_keys(sets)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), pa.array(checks)], ["doc_id", "n_shingles", "key", "check"])
+
+    return run
 
 
-def _marked(size: int, threshold: Fraction):
-    """Set hashes and block marks of each text.
+def _block_rows(size: int, threshold: Fraction):
+    """Rows ``(key, mark)`` such that sets that agree on a block are connected by common marks.
 
-    Rows of one batch that agree on a block are joined here, in ``near``, and
-    only the first of them keeps the mark.  So a block shared by very many
-    documents leaves each batch once.
+    Sets of one batch that agree on a block are connected here: one of them
+    keeps the block's mark, and they share one mark of their own instead.  So a
+    block that very many documents have in common leaves each batch once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], size))
-            n = len(sets)
-            keys, checks = _set_keys(sets)
-            _, first_of = np.unique(keys, return_index=True)
-            new = set(first_of.tolist())
-            marks = [block_marks(s, threshold) if i in new and len(s) else np.zeros(0, np.uint64) for i, s in enumerate(sets)]
-            owners, flat = np.repeat(np.arange(n), [len(m) for m in marks]), np.concatenate([np.zeros(0, np.uint64), *marks])
+            sets = [s for s in shingle_sets(batch["text"], size) if len(s)]
+            keys, new = np.unique(_set_keys(sets)[0], return_index=True)
+            marks = [block_marks(sets[i], threshold) for i in new]
+            owners, flat = np.repeat(np.arange(len(keys)), [len(m) for m in marks]), np.concatenate([np.zeros(0, np.uint64), *marks])
             _, first, which = np.unique(flat, return_index=True, return_inverse=True)
-            leads = owners[first][which] if n else owners
-            pairs = np.unique((owners * n + leads)[leads != owners])
+            leads = owners[first][which] if len(flat) else owners
+            label = local_components(len(keys), owners, leads)
+            joined = np.unique(np.concatenate([np.flatnonzero(label != np.arange(len(keys))), label[label != np.arange(len(keys))]]))
+            own = mixed(keys.view(np.uint64) + np.uint64(1))[label[joined]]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), pa.array(checks),
-                    _lists(owners[leads == owners], flat[leads == owners], n), _lists(pairs // max(n, 1), keys[pairs % max(n, 1)], n),
-                ],
-                ["doc_id", "n_shingles", "key", "check", "marks", "near"],
+                [pa.array(np.concatenate([keys[owners[leads == owners]], keys[joined]])), pa.array(np.concatenate([flat[leads == owners], own]).view(np.int64))], ["key", "mark"]
             )
 
     return run
@@ -227,17 +228,14 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
     """
     threshold = Fraction(threshold)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    marked = saved(
-        docs.mapInArrow(_marked(size, threshold), "doc_id long, n_shingles long, key long, check long, marks array<long>, near array<long>"), "shingle-marks"
-    )
+    marked = saved(docs.mapInArrow(_set_rows(size), "doc_id long, n_shingles long, key long, check long"), "shingle-sets")
     groups = saved(
         marked.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key", "check").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "shingle-groups",
     )
 
-    blocks = marked.select("key", F.explode("marks").alias("mark"))
-    agreeing = blocks.withColumn("leader", F.min("key").over(Window.partitionBy("mark"))).filter("key != leader").select("key", "leader")
-    agreeing = agreeing.union(marked.select("key", F.explode("near"))).toDF("a", "b")
+    blocks = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(_block_rows(size, threshold), "key long, mark long")
+    agreeing = blocks.withColumn("leader", F.min("key").over(Window.partitionBy("mark"))).filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
     families = connected_components(agreeing, "shingle-families")
     members = groups.join(families, groups["key"] == families["node"]).select("doc_id", "key", "copies", F.col("component").alias("family"))
     members = saved(members, "shingle-members")
