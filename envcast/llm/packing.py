@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.window import Window
 from envcast.llm.storage import saved
 from envcast.llm.words import NOT_SPACE, words
 
-#: Words whose tokens a task remembers before it starts afresh.
+#: Words whose tokens a worker process remembers before it starts afresh.
 CACHED_WORDS = 500_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
@@ -62,9 +63,15 @@ class WordTokens:
                 yield ids[begin:end]
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(definition: str) -> WordTokens:
+    """One memory of words for all tasks of a worker process."""
+    return WordTokens(definition)
+
+
 def _cut(definition, capacity: int, separator: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen, part = WordTokens(definition.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        tokens, seen, part = _word_tokens(definition.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens(batch["text"])):
