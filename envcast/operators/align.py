@@ -45,7 +45,7 @@ def allow_series_copartitioning(spark) -> None:
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
-def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False) -> DataFrame:
+def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False, measures: list[str] = MEASURES) -> DataFrame:
     """Distinct merged hours with ``copies``, the number of times each occurs in the merge.
 
     The join pairs distinct feed rows only; a merged row stands for
@@ -53,29 +53,30 @@ def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False) -> Data
     one by one.  Both sides are partitioned by series (one fetch run of one
     location, bounded by the forecast horizon), so a hot location still
     spreads over all tasks and the merged rows stay grouped by series for
-    the fill that follows.
+    the fill that follows.  Only ``measures`` are read and kept; rows that
+    differ in other measures then count as copies.
     """
     keys = merge_keys(utc)
     allow_series_copartitioning(weather.sparkSession)
-    w = counted(weather.select(*keys, *WEATHER_MEASURES)).withColumnRenamed(COPIES, "_cw").repartition(*SERIES)
-    a = counted(air.select(*keys, *AIR_MEASURES)).withColumnRenamed(COPIES, "_ca").repartition(*SERIES)
+    w = counted(weather.select(*keys, *(m for m in WEATHER_MEASURES if m in measures))).withColumnRenamed(COPIES, "_cw").repartition(*SERIES)
+    a = counted(air.select(*keys, *(m for m in AIR_MEASURES if m in measures))).withColumnRenamed(COPIES, "_ca").repartition(*SERIES)
     joined = w.join(a, keys, "inner")
-    return joined.select(*keys, *MEASURES, (F.col("_cw") * F.col("_ca")).alias(COPIES))
+    return joined.select(*keys, *(m for m in MEASURES if m in measures), (F.col("_cw") * F.col("_ca")).alias(COPIES))
 
 
 def expand_copies(df: DataFrame) -> DataFrame:
     """One output row per copy, dropping the ``copies`` column."""
     cols = [c for c in df.columns if c != COPIES]
-    return df.select(*cols, F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))).alias("_i")).drop("_i")
+    return df.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(COPIES).cast("bigint"))).alias("_i")).drop("_i")
 
 
-def merge_feeds(weather: DataFrame, air: DataFrame, utc: bool = False) -> DataFrame:
+def merge_feeds(weather: DataFrame, air: DataFrame, utc: bool = False, measures: list[str] = MEASURES) -> DataFrame:
     """Inner equi-join of the feeds; hours missing from either side drop out.
 
     Exact copies are kept and multiply: a row occurs (weather copies) x (air
     copies) times.
     """
-    return expand_copies(merge_counted(weather, air, utc))
+    return expand_copies(merge_counted(weather, air, utc, measures))
 
 
 def feed_coverage_gaps(weather: DataFrame, air: DataFrame) -> DataFrame:

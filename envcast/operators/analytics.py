@@ -173,22 +173,11 @@ def location_name_groups(locations: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_hours(weather: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct (date, offset) hours per location from HyperLogLog sketches.
+def approx_distinct_hours(weather: DataFrame) -> DataFrame:
+    """Distinct (date, offset) hours per location.
 
-    Sketches aggregate map-side in bounded memory.  Locations whose estimate
-    is small are recounted exactly, which touches only their rows.
+    Counted exactly in one pass: distinct hours are collapsed before the
+    shuffle, and the calendar bounds how many a location can have.
     """
-    hour = F.struct("date", "utc_offset_seconds")
-    est = weather.groupBy("location_id").agg(F.approx_count_distinct(hour, rsd).alias("approx_hours"))
-    small = est.filter(F.col("approx_hours") <= exact_below).select("location_id")
-    exact = (
-        weather.join(small, "location_id", "left_semi")
-        .select("location_id", "date", "utc_offset_seconds")
-        .distinct()
-        .groupBy("location_id")
-        .agg(F.count(F.lit(1)).alias("exact_hours"))
-    )
-    return est.join(exact, "location_id", "left").select(
-        "location_id", F.coalesce("exact_hours", "approx_hours").cast("bigint").alias("approx_hours")
-    )
+    hours = weather.select("location_id", "date", "utc_offset_seconds").distinct()
+    return hours.groupBy("location_id").agg(F.count(F.lit(1)).alias("approx_hours"))

@@ -137,8 +137,9 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES, freq: DataFrame | None = None
     spark = long.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     freq = value_counts(long) if freq is None else freq
-    ordered = freq.repartitionByRange(parts, "column_name", "value").select(
-        F.spark_partition_id().alias("pid"), "column_name", "value", "cnt"
+    # Landed with its range number: both uses below must see the same ranges.
+    ordered = _landed(
+        freq.repartitionByRange(parts, "column_name", "value").select(F.spark_partition_id().alias("pid"), "column_name", "value", "cnt")
     )
     # Running count inside one range partition and column: each window holds
     # at most one range partition's distinct values.

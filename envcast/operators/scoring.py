@@ -26,6 +26,12 @@ POLLEN_SUM_ORDER = [
 ]
 
 
+# Measures that each score and the flags read.
+READINESS_MEASURES = ["soil_temperature_0cm", "precipitation_probability", "wind_speed_10m", "soil_moisture_0_to_1cm"]
+ALLERGY_MEASURES = ["pm2_5", "ozone", *POLLEN_SUM_ORDER]
+FLAG_MEASURES = [*READINESS_MEASURES, *ALLERGY_MEASURES, "temperature_2m", "us_aqi"]
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """Flag thresholds; the defaults are the standard values of the flags."""
@@ -110,7 +116,3 @@ def score_hours(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame
     """Append the two scores and the eight flags to merged hourly rows."""
     scored = add_scores(df)
     return scored.select(*df.columns, "planting_readiness", "allergy_risk", *flag_columns(th, F.col("_pollen_mean")))
-
-
-def pollen_mean_of(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*keys, pollen_mean().alias("pollen_mean"))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from envcast.operators.align import COPIES, expand_copies, merge_counted, merge_feeds
 from envcast.operators.cleaning import drop_duplicates, fill_gaps
 from envcast.operators.quality import null_counts, summary_statistics
+from envcast.operators import scoring
 from envcast.operators.scoring import score_hours
-from envcast.schemas import ENRICHED_COLUMNS, SERIES_KEYS
+from envcast.schemas import ENRICHED_COLUMNS, HOUR_KEYS, SERIES_KEYS
 from envcast.sources.tables import read_air, read_weather
 from envcast.workspace import fresh_name, land_bucketed, run_dir
 
@@ -121,6 +122,10 @@ def run_enrichment(weather: DataFrame, air: DataFrame, out_dir: str, with_diagno
 # ---- jobs over the landed tables: (spark, base_dir) -> DataFrame ----
 
 
+def _merged(spark: SparkSession, base_dir: str, measures: list[str]) -> DataFrame:
+    return merge_feeds(read_weather(spark, base_dir), read_air(spark, base_dir), measures=measures)
+
+
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_hours(read_weather(spark, base_dir), read_air(spark, base_dir))
 
@@ -151,27 +156,24 @@ def merge_feeds_utc_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def planting_readiness_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Planting readiness of every merged hour."""
-    return _scored(spark, base_dir).select("location_id", "run_id", "date", "planting_readiness")
+    return _merged(spark, base_dir, scoring.READINESS_MEASURES).select(*HOUR_KEYS, scoring.planting_readiness().alias("planting_readiness"))
 
 
 def allergy_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allergy risk of every merged hour."""
-    return _scored(spark, base_dir).select("location_id", "run_id", "date", "allergy_risk")
+    return _merged(spark, base_dir, scoring.ALLERGY_MEASURES).select(*HOUR_KEYS, scoring.allergy_risk().alias("allergy_risk"))
 
 
 def pollen_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of the six pollen counts of every merged hour (missing as zero)."""
-    from envcast.operators.scoring import pollen_mean
-
-    merged = merge_feeds(read_weather(spark, base_dir), read_air(spark, base_dir))
-    return merged.select("location_id", "run_id", "date", pollen_mean().alias("pollen_mean"))
+    return _merged(spark, base_dir, scoring.POLLEN_SUM_ORDER).select(*HOUR_KEYS, scoring.pollen_mean().alias("pollen_mean"))
 
 
 def risk_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight 0/1 flags of every merged hour."""
     from envcast.schemas import FLAGS
 
-    return _scored(spark, base_dir).select("location_id", "run_id", "date", *FLAGS)
+    return score_hours(_merged(spark, base_dir, scoring.FLAG_MEASURES)).select(*HOUR_KEYS, *FLAGS)
 
 
 def summary_statistics_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,7 +254,7 @@ def date_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest, latest and number of distinct hours per location."""
     from envcast.operators.quality import date_coverage
 
-    return date_coverage(_enriched(spark, base_dir))
+    return date_coverage(merge_counted(read_weather(spark, base_dir), read_air(spark, base_dir), measures=[]))
 
 
 def feed_coverage_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:

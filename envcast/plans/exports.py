@@ -44,7 +44,7 @@ def csv_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed export lines with the reason, written to a quarantine table."""
     out = run_dir(spark, "csv_line_validation") + "/quarantine"
     csv_exports.line_problems(_lines(spark, base_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("line")
 
 
 def csv_scan_weather(spark: SparkSession, base_dir: str) -> DataFrame:

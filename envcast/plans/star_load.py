@@ -113,7 +113,7 @@ def foreign_key_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_datetime_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time dimension over the distinct local hours of the merged feeds."""
-    return star.dim_datetime(merge_counted(read_weather(spark, base_dir), read_air(spark, base_dir)))
+    return star.dim_datetime(merge_counted(read_weather(spark, base_dir), read_air(spark, base_dir), measures=[]))
 
 
 def dim_location_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,9 +158,9 @@ def attach_raw_payload_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return attach_raw_payload(spark, table)
 
 
-def table_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+def table_sink(spark: SparkSession, base_dir: str, table: str = "spark_catalog.envcast.hourly_enriched") -> DataFrame:
     """The enriched table published as a catalog table and read back."""
-    return write_table(_staging(spark, base_dir), "spark_catalog.envcast.hourly_enriched", job_dir(spark, "tables", "hourly_enriched"))
+    return write_table(_staging(spark, base_dir), table, job_dir(spark, "tables", *table.split(".")))
 
 
 def jdbc_sink(spark: SparkSession, base_dir: str, table: str = "hourly_enriched", options: dict | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ from envcast.schemas import AIR_MEASURES, WEATHER_MEASURES
 # Export folder of each feed.
 FEED_FOLDERS = {"weather_soil": WEATHER_MEASURES, "air_quality_pollen": AIR_MEASURES}
 
-_TS19 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_TS_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2})?$"
+_TS19 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+_TS_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]([+-][0-9]{2}:[0-9]{2})?$"
 
 
 def split_fields(line: Column) -> Column:
@@ -101,7 +101,7 @@ def line_problems(lines: DataFrame) -> DataFrame:
         .when(F.col("names").isNotNull() & (F.col("n_fields") < header_n), F.lit("too_few_fields"))
         .when(F.col("names").isNotNull() & (F.col("n_fields") > header_n), F.lit("too_many_fields"))
     )
-    return d.select("file_name", "line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return d.select("file_name", "line_no", reason.alias("reason"), "line").filter(F.col("reason").isNotNull())
 
 
 def scan_feed(lines: DataFrame, folder: str, keep_lines: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -22,8 +22,16 @@ def json_session(spark: SparkSession) -> SparkSession:
 
 
 def parsed(text: Column) -> Column:
-    """VARIANT of the text, or NULL when it is NULL, empty or not JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, or NULL when it is NULL, empty or not JSON.
+
+    The parser stops after the first value, so text after it would go
+    unnoticed.  The text is therefore also parsed as the first of exactly two
+    array elements, the second being its own hash.
+    """
+    end = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == end) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_parse_json(text))
 
 
 def json_type(v: Column) -> Column:

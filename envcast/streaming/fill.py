@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from envcast.operators.cleaning import FILL_COLUMNS, forward_fill
 from envcast.schemas import SERIES_KEYS
@@ -43,13 +44,13 @@ def fill_writer(scored_store: str, filled_changelog: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.hint("rebalance", FETCH_WEEK).write.mode("overwrite").partitionBy(FETCH_WEEK).parquet(f"{scored_store}/_batch={batch_id}")
-        mine = spark.read.parquet(f"{scored_store}/_batch={batch_id}")
+        # The schema is stated because a batch without matches leaves no file to infer it from.
+        mine = spark.read.schema(batch.schema).parquet(f"{scored_store}/_batch={batch_id}")
         touched = mine.select(*SERIES_KEYS, FETCH_WEEK).distinct()
-        stored = spark.read.parquet(scored_store)
-        # Filtering on the partition column first lets partition pruning skip other fetch weeks.
-        series = stored.join(touched.select(FETCH_WEEK).distinct(), FETCH_WEEK, "left_semi").join(
-            touched.select(*SERIES_KEYS), SERIES_KEYS, "left_semi"
-        )
+        stored = spark.read.schema(StructType([*batch.schema, StructField("_batch", LongType())])).parquet(scored_store)
+        # The few touched weeks become a partition filter, so other weeks are not read.
+        weeks = [row[0] for row in touched.select(FETCH_WEEK).distinct().collect()]
+        series = stored.filter(F.col(FETCH_WEEK).isin(weeks)).join(touched.select(*SERIES_KEYS), SERIES_KEYS, "left_semi")
         cols = [c for c in batch.columns if c != FETCH_WEEK]
         filled = forward_fill(series.select(*cols), FILL_COLUMNS, SERIES_KEYS, series_order())
         filled.write.mode("overwrite").parquet(f"{filled_changelog}/_batch={batch_id}")

@@ -55,9 +55,9 @@ def merge_batch(batch: DataFrame, target: str, measures: list[str]) -> None:
     spark = batch.sparkSession
     incoming = latest_per_key(nan_as_null(batch.select("location_id", "run_id", "date", "utc_offset_seconds", "fetched_at", *measures)), measures)
     incoming = incoming.withColumn("day", F.to_date("date")).persist()
-    days = incoming.select("day").distinct()
-    # A semi join on the partition column lets dynamic partition pruning skip untouched days.
-    current = read_target(spark, target, measures).join(days, "day", "left_semi").drop("day")
+    # The few touched days become a partition filter, so other days are not read.
+    days = [row[0] for row in incoming.select("day").distinct().collect()]
+    current = read_target(spark, target, measures).filter(F.col("day").isin(days)).drop("day")
     merged = latest_per_key(current.unionByName(incoming.drop("day")), measures).withColumn("day", F.to_date("date"))
     # A table cannot be overwritten while it is read, so the merge is cut from
     # its lineage with a reliable checkpoint (computed once thanks to persist).
