@@ -6,7 +6,8 @@ without the parts of the product that cannot hold a link:
 1. The n-gram universe is cut into column blocks.  Two sets that reach the
    threshold differ in at most ``H`` n-grams, a bound that follows from their
    sizes alone, so with more than ``H`` blocks they agree on a whole block.
-   Only documents that agree on a block of their size class can link.
+   Only documents that agree on a block of their size class can link, and only
+   those whose blocks mostly occur elsewhere too.
 2. Documents connected by such agreements form families.  Within a family the
    sparse product accumulates overlap counts, column block by column block,
    for pairs whose sizes allow a link; a large family is multiplied in tiles.
@@ -28,7 +29,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from envcast.llm.components import connected_components, linked_groups, local_components
 from envcast.llm.storage import saved, small_side
@@ -85,18 +85,25 @@ def _levels_of(size: int, threshold: Fraction) -> tuple[tuple[int, Level], ...]:
     return tuple((n, level) for n in (own, own + 1)[: 1 + above] if (level := _level(n, threshold)))
 
 
-def block_marks(found: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """One hash per column block of a sorted n-gram set, equal where blocks are equal."""
-    out = []
+def block_marks(found: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, list[int]]:
+    """One hash per column block of a sorted n-gram set, equal where blocks are equal.
+
+    Also returns how many marks a partner at the threshold has in common with
+    this set at least, for marks with an even and an odd last bit, which tells
+    neighbouring size classes apart; -1 where the set has none of them.
+    """
+    out, least = [np.zeros(0, np.uint64)], [-1, -1]
     total = np.zeros(len(found) + 1, np.uint64)
     np.cumsum(mixed(found ^ np.uint64(0x5851F42D4C957F2D)), out=total[1:])
-    for number, level in _levels_of(len(found), threshold):
+    for number, level in _levels_of(len(found), threshold) if len(found) else ():
         edges = np.arange(1, level.blocks, dtype=np.uint64) * np.uint64((1 << 64) // level.blocks)
         at = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
         marks = mixed((total[at[1:]] - total[at[:-1]]) ^ mixed(np.arange(level.blocks, dtype=np.uint64) + np.uint64(number << 32)))
         full = at[1:] > at[:-1]
-        out.append(marks if len(full) - full.sum() > level.spare else marks[full])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        marks = marks if len(full) - full.sum() > level.spare else marks[full]
+        least[number % 2] = len(marks) - (level.blocks - 1 - level.spare)
+        out.append(marks & ~np.uint64(1) | np.uint64(number % 2))
+    return np.concatenate(out), least
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
@@ -115,44 +122,47 @@ def _set_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return mixed(key).view(np.int64), check.view(np.int64)
 
 
-def _set_rows(size: int):
-    """Size and hashes of each text's set."""
+def _set_rows(size: int, threshold: Fraction):
+    """Size and hashes of each text's set, and the marks that a partner shares at least."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], size))
             keys, checks = _set_keys(sets)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), pa.array(checks)], ["doc_id", "n_shingles", "key", "check"])
+            least = np.array([block_marks(s, threshold)[1] for s in sets], np.int64).reshape(-1, 2)
+            columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), pa.array(checks), pa.array(least[:, 0]), pa.array(least[:, 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "check", "even", "odd"])
 
     return run
 
 
 def _block_rows(size: int, threshold: Fraction):
-    """Rows ``(key, mark)`` such that sets that agree on a block are connected by common marks.
-
-    Sets of one batch that agree on a block are connected here: one of them
-    keeps the block's mark, and they share one mark of their own instead.  So a
-    block that very many documents have in common leaves each batch once.
-    """
+    """Rows ``(key, mark)`` of the distinct sets of each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for s in shingle_sets(batch["text"], size) if len(s)]
             keys, new = np.unique(_set_keys(sets)[0], return_index=True)
-            marks = [block_marks(sets[i], threshold) for i in new]
-            owners, flat = np.repeat(np.arange(len(keys)), [len(m) for m in marks]), np.concatenate([np.zeros(0, np.uint64), *marks])
-            _, first, which = np.unique(flat, return_index=True, return_inverse=True)
-            leads = owners[first][which] if len(flat) else owners
-            label = local_components(len(keys), owners, leads)
-            joined = np.unique(np.concatenate([np.flatnonzero(label != np.arange(len(keys))), label[label != np.arange(len(keys))]]))
-            own = mixed(keys.view(np.uint64) + np.uint64(1))[label[joined]]
+            marks = [block_marks(sets[i], threshold)[0] for i in new]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([keys[owners[leads == owners]], keys[joined]])), pa.array(np.concatenate([flat[leads == owners], own]).view(np.int64))], ["key", "mark"]
+                [pa.array(np.repeat(keys, [len(m) for m in marks])), pa.array(np.concatenate([np.zeros(0, np.uint64), *marks]).view(np.int64))], ["key", "mark"]
             )
 
     return run
 
 
+def _agreeing(docs: DataFrame, sets: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Edges between sets that agree on a block, without sets that share too few blocks with all others to link."""
+    blocks = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(_block_rows(size, threshold), "key long, mark long")
+    shared = blocks.groupBy("mark").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high").select("mark")
+    shared = saved(blocks.join(shared, "mark").distinct(), "shared-blocks")
+    counts = shared.groupBy("key").agg(F.sum(F.when(F.col("mark") % 2 == 0, 1).otherwise(0)).alias("n_even"), F.sum(F.when(F.col("mark") % 2 != 0, 1).otherwise(0)).alias("n_odd"))
+    least = sets.filter("even >= 0 OR odd >= 0").groupBy("key").agg(F.min("even").alias("even"), F.min("odd").alias("odd"))
+    able = counts.join(least, "key").filter("(even >= 0 AND n_even >= even) OR (odd >= 0 AND n_odd >= odd)").select("key")
+    left = saved(shared.join(able, "key"), "linkable-blocks")
+    return left.join(left.groupBy("mark").agg(F.min("key").alias("leader")), "mark").filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
+
+
 def overlap_links(left: list[np.ndarray], right: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """Which pairs of sets reach the threshold, as a boolean matrix.
 
@@ -228,15 +238,13 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
     """
     threshold = Fraction(threshold)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    marked = saved(docs.mapInArrow(_set_rows(size), "doc_id long, n_shingles long, key long, check long"), "shingle-sets")
+    marked = saved(docs.mapInArrow(_set_rows(size, threshold), "doc_id long, n_shingles long, key long, check long, even long, odd long"), "shingle-sets")
     groups = saved(
         marked.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key", "check").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "shingle-groups",
     )
 
-    blocks = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(_block_rows(size, threshold), "key long, mark long")
-    agreeing = blocks.withColumn("leader", F.min("key").over(Window.partitionBy("mark"))).filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
-    families = connected_components(agreeing, "shingle-families")
+    families = connected_components(_agreeing(docs, marked, size, threshold), "shingle-families")
     members = groups.join(families, groups["key"] == families["node"]).select("doc_id", "key", "copies", F.col("component").alias("family"))
     members = saved(members, "shingle-members")
     n_members = members.count()
