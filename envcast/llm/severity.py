@@ -32,6 +32,18 @@ def _text_features(texts: pa.Array | pa.ChunkedArray):
             yield np.unique(np.concatenate([part.hashes[begin:end], begins[begin:end]]).view(np.int64))
 
 
+def _rows_of(lists: pa.ListArray) -> list[np.ndarray]:
+    return [np.asarray(own.values, np.int64) for own in lists]
+
+
+def _places(names: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Where the features that occur in sorted ``names`` stand there."""
+    at = np.searchsorted(names, own)
+    inside = at < len(names)
+    at, own = at[inside], own[inside]
+    return at[names[at] == own]
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """``cuts[k]`` separates grade ``k`` from ``k + 1``; ``features`` are sorted."""
@@ -99,12 +111,15 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> Se
     lift = F.log((F.col("bad") + 0.5) / (harmful + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (harmless + 1))
     kept = with_feature.filter(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc(lift * F.sqrt("n")), "feature").limit(FEATURES).toPandas()
     names = np.sort(kept["feature"].to_numpy(np.int64))
-    only = F.broadcast(docs.sparkSession.createDataFrame([(int(x),) for x in names], "feature long"))
-    table = sample.select("doc_id", F.explode("features").alias("feature")).join(only, "feature").toPandas()
-    graded = sample.select("doc_id", "grade").distinct().toPandas().sort_values("doc_id")
-    weights, cuts = fit_ordinal(
-        np.searchsorted(graded["doc_id"], table["doc_id"]), np.searchsorted(names, table["feature"]), graded["grade"].to_numpy(int), len(names)
-    )
+
+    @F.arrow_udf("array<long>")
+    def places(lists: pa.Array) -> pa.Array:
+        return pa.array([_places(names, own) for own in _rows_of(lists)], pa.list_(pa.int64()))
+
+    table = sample.select("doc_id", "grade", places("features").alias("places")).toPandas().sort_values("doc_id", kind="stable")
+    sizes = table["places"].map(len).to_numpy(np.int64)
+    columns = np.concatenate([np.zeros(0, np.int64), *table["places"]]).astype(np.int64)
+    weights, cuts = fit_ordinal(np.repeat(np.arange(len(table)), sizes), columns, table["grade"].to_numpy(int), len(names))
     return SeverityModel(names, weights, cuts)
 
 
@@ -113,12 +128,7 @@ def expected_severity(model: SeverityModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = []
-        for own in _text_features(texts):
-            at = np.searchsorted(model.features, own)
-            inside = at < len(model.features)
-            at, own = at[inside], own[inside]
-            scores.append(model.weights[at[model.features[at] == own]].sum())
+        scores = [model.weights[_places(model.features, own)].sum() for own in _text_features(texts)]
         return pa.array(model.expected(np.array(scores, np.float64)))
 
     return score.asNondeterministic()(F.coalesce(text, F.lit("")))
