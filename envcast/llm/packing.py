@@ -14,16 +14,18 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from envcast.llm.storage import saved
-from envcast.llm.words import NOT_SPACE, words
+from envcast.llm.words import NOT_SPACE, Words, words
 
 #: Words whose tokens a worker process remembers before it starts afresh.
 CACHED_WORDS = 500_000
@@ -31,35 +33,71 @@ CACHED_WORDS = 500_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
 
 
+#: Marks that end a word after a letter; they are tokens of their own.
+_CLOSING = np.zeros(256, bool)
+_CLOSING[list(b".,;:!?")] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+
+
+def _without_closing(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and each text's first word, with marks that follow a word's last letter as words of their own."""
+    tail, open_ = part.ends.copy(), np.arange(len(part.ends))
+    while len(open_ := open_[(tail[open_] > part.starts[open_]) & _CLOSING[part.data[tail[open_] - 1]]]):
+        tail[open_] -= 1
+    split = (tail < part.ends) & (tail > part.starts) & _LETTER[part.data[tail - 1]]
+    count = 1 + split
+    at = np.cumsum(count) - count
+    starts, ends = np.repeat(part.starts, count), np.repeat(part.ends, count)
+    starts[at[split] + 1] = ends[at[split]] = tail[split]
+    return starts, ends, np.append(at, count.sum())[part.first]
+
+
 class WordTokens:
-    """Token ids of white-space-separated words, each distinct word tokenised once."""
+    """Token ids of words, each distinct word tokenised once.
+
+    Words that differ only in the case of A-Z are one word if the tokenizer
+    folds case, unless a text of the batch spells a special token, in any case.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[int, list[int]] = {}
+        self.folds = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by sorted hash, with the place and number of their ids in ``flat``."""
+        self.hashes, self.flat = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, hashes: np.ndarray, spelled: list[str]) -> None:
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.flat) + np.cumsum(sizes) - sizes)
+        self.sizes, self.hashes = np.insert(self.sizes, at, sizes), np.insert(self.hashes, at, hashes)
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(coded), "<u4", sizes.sum())])
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        for part in words(texts, NOT_SPACE, fold=False):
-            distinct, first, which = np.unique(part.hashes, return_index=True, return_inverse=True)
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            keys = distinct.tolist()
-            new = [i for i, k in enumerate(keys) if k not in self.known]
-            spelled = [part.data[part.starts[first[i]] : part.ends[first[i]]].tobytes().decode() for i in new]
-            for i, coded in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                self.known[keys[i]] = coded.ids
-            coded = [self.known[k] for k in keys]
-            sizes = np.array([len(x) for x in coded], np.int64)
-            flat = np.array([t for x in coded for t in x], "<u4")
-            begins = np.cumsum(sizes) - sizes
-            counts = sizes[which]
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            ids = flat[np.arange(ends[-1]) + np.repeat(begins[which] - ends[:-1], counts)]
-            for begin, end in zip(ends[part.first[:-1]], ends[part.first[1:]]):
+        fold = self.folds and not any(pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py() for token in self.special)
+        for part in words(texts, NOT_SPACE, fold=fold):
+            starts, ends, texts_at = _without_closing(part)
+            distinct, first, which = np.unique(part.rolling(starts, ends), return_index=True, return_inverse=True)
+            if len(self.hashes) > CACHED_WORDS:
+                self._forget()
+            new = ~np.isin(distinct, self.hashes, assume_unique=True)
+            data = part.data.tobytes()
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            at = np.searchsorted(self.hashes, distinct)[which]
+            counts = self.sizes[at]
+            stops = np.concatenate([[0], np.cumsum(counts)])
+            ids = self.flat[np.arange(stops[-1]) + np.repeat(self.begins[at] - stops[:-1], counts)]
+            for begin, end in zip(stops[texts_at[:-1]], stops[texts_at[1:]]):
                 yield ids[begin:end]
 
 
@@ -158,8 +196,8 @@ def _placed(bins: list[tuple[list[int], int]], capacity: int):
 def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator: int = 0) -> DataFrame:
     """Place all documents in as few sequences of at most ``capacity`` tokens as the method finds.
 
-    ``tokenizer`` is the path of a ``tokenizers`` definition whose tokens never
-    span white space.  A document is its token ids and then ``separator``; a
+    ``tokenizer`` is the path of a ``tokenizers`` definition whose tokens span
+    neither white space nor the change from a letter to closing punctuation.  A document is its token ids and then ``separator``; a
     NULL, empty or blank text is the separator alone.  Only documents longer
     than a sequence are cut, into full pieces and a last one.  ``docs`` needs
     ``doc_id`` and ``text``; repeated rows are packed as often as they occur.

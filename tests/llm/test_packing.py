@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from envcast.llm.packing import fullest_combination, minimum_slack_bins, packed_sequences
+from envcast.llm.packing import WordTokens, fullest_combination, minimum_slack_bins, packed_sequences
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,16 @@ def test_ids_and_places(spark, tokenizer):
 
 def test_empty_table(spark, tokenizer):
     assert packed_sequences(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
+
+
+def test_word_tokens_equal_those_of_whole_texts():
+    from pathlib import Path
+
+    import pyarrow as pa
+
+    tokens = WordTokens(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+    # Invented texts: case, closing marks, special tokens and combining marks at word borders.
+    plain = ["It's OK!! dogs'. 'S x!.́", "", " . ", "É. É!! 12.5, a1. 1a.!", "a.́ b,‍ c! IT'S ok."]
+    for texts in (plain, [*plain, "A <|ENDOFTEXT|> <|endoftext|>. a"], plain):
+        want = [x.ids for x in tokens.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        assert [ids.tolist() for ids in tokens(pa.array(texts))] == want
