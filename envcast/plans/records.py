@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envcast.sources import raw_json
 from envcast.sources.tables import read_table
-from envcast.workspace import fresh_name, job_dir
+from envcast.workspace import fresh_name, job_dir, source_name
 
 
 def land_records(records: DataFrame, landing_dir: str) -> DataFrame:
@@ -37,8 +35,7 @@ def land_records(records: DataFrame, landing_dir: str) -> DataFrame:
 def raw_json_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose JSON parses, landed with their type and time zone."""
     records = read_table(spark, base_dir, "api_records")
-    source = hashlib.sha256(base_dir.encode()).hexdigest()[:16]  # each source has a landing table of its own
-    landed = land_records(records, job_dir(spark, "raw_json_landing", source))
+    landed = land_records(records, job_dir(spark, "raw_json_landing", source_name(base_dir)))
     landed = landed.join(records.select(F.col("record_id").alias("id")).distinct(), "id", "left_semi")
     return landed.select("id", "extracted_at", "some_value", "json_type", "timezone")
 

@@ -1,8 +1,10 @@
 """Latest-fetch-wins upserts of landed feed rows into a current-forecast table.
 
-Each micro-batch is merged into the target in place: only the target
-partitions (local forecast days) that the batch touches are read, merged and
-rewritten, with dynamic partition overwrite.  A row replaces the target row
+Each micro-batch is merged into the target: only the local forecast days that
+the batch touches are read, and their merged rows are written beside the old
+ones as a new version, named for the batch.  Readers take the newest version
+of each day.  A stop during a write therefore loses nothing: the repeated
+batch starts from the versions before it and replaces its own.  A row replaces the target row
 of its key when its fetch is later, or equally late with a larger run_id, so
 the result does not depend on arrival order, late rows of older runs never
 win, and replaying a batch changes nothing.
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envcast.sources.tables import nan_as_null
-from envcast.workspace import checkpoint_root
 
 UPSERT_KEY = ["location_id", "date", "utc_offset_seconds"]
 
@@ -36,43 +37,41 @@ def target_schema(measures: list[str]) -> T.StructType:
             T.StructField("fetched_at", T.TimestampType(), True),
         ]
         + [T.StructField(m, T.DoubleType(), True) for m in measures]
-        + [T.StructField("day", T.DateType(), True)]
+        + [T.StructField("version", T.LongType(), True), T.StructField("day", T.DateType(), True)]
     )
 
 
 def create_target(spark: SparkSession, target: str, measures: list[str]) -> None:
-    """An empty current-forecast table, partitioned by local forecast day."""
-    spark.createDataFrame([], target_schema(measures)).write.partitionBy("day").parquet(target)
+    """An empty current-forecast table, partitioned by version and local forecast day, unless it is there."""
+    spark.createDataFrame([], target_schema(measures)).write.mode("ignore").partitionBy("version", "day").parquet(target)
 
 
-def read_target(spark: SparkSession, target: str, measures: list[str]) -> DataFrame:
-    """The current-forecast table with its partition column ``day``."""
-    return spark.read.schema(target_schema(measures)).parquet(target)
+def read_target(spark: SparkSession, target: str, measures: list[str], days: list | None = None, before: int | None = None) -> DataFrame:
+    """The current-forecast table with its partition column ``day``.
 
+    ``days`` limits it to some days, and ``before`` to what batches earlier than that one wrote.
+    """
+    rows = spark.read.schema(target_schema(measures)).parquet(target)
+    if days is not None:
+        rows = rows.filter(F.col("day").isin(days))
+    if before is not None:
+        rows = rows.filter(F.col("version") < before)
+    # One place per calendar day becomes a partition filter, so old versions are not read.
+    place = F.concat_ws("/", "version", "day")
+    newest = rows.groupBy("day").agg(F.max("version").alias("version")).select(place).collect()
+    return rows.filter(place.isin([row[0] for row in newest])).drop("version")
 
-def merge_batch(batch: DataFrame, target: str, measures: list[str]) -> None:
-    """Merge one batch of landed rows into the target, rewriting only the days it touches."""
+
+def merge_batch(batch: DataFrame, batch_id: int, target: str, measures: list[str]) -> None:
+    """Merge one batch of landed rows into the target, writing only the days it touches."""
     spark = batch.sparkSession
     incoming = latest_per_key(nan_as_null(batch.select("location_id", "run_id", "date", "utc_offset_seconds", "fetched_at", *measures)), measures)
     incoming = incoming.withColumn("day", F.to_date("date")).persist()
-    # The few touched days become a partition filter, so other days are not read.
     days = [row[0] for row in incoming.select("day").distinct().collect()]
-    current = read_target(spark, target, measures).filter(F.col("day").isin(days)).drop("day")
-    merged = latest_per_key(current.unionByName(incoming.drop("day")), measures).withColumn("day", F.to_date("date"))
-    # A table cannot be overwritten while it is read, so the merge is cut from
-    # its lineage with a reliable checkpoint (computed once thanks to persist).
+    current = read_target(spark, target, measures, days, before=batch_id)
+    merged = latest_per_key(current.unionByName(incoming), measures).withColumn("day", F.to_date("date"))
     # Rebalancing on the partition column writes each day with few files; AQE splits a hot day.
-    checkpoint_root(spark)
-    merged = merged.persist()
-    staged = merged.checkpoint(eager=True)
-    (
-        staged.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
-    merged.unpersist()
+    merged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{target}/version={batch_id}")
     incoming.unpersist()
 
 
@@ -80,6 +79,6 @@ def upsert_writer(target: str, measures: list[str]):
     """``foreachBatch`` function merging each micro-batch into ``target``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, target, measures)
+        merge_batch(batch, batch_id, target, measures)
 
     return write

@@ -8,6 +8,7 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "envcast", *parts])
 
 
+def source_name(base_dir: str) -> str:
+    """A folder name for what a job keeps about one source, so that sources never mix."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so an earlier run's results stay readable."""
     return job_dir(spark, name, fresh_name())

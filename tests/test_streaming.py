@@ -62,8 +62,8 @@ def test_upsert_latest_fetch_wins_in_any_order(spark, scratch):
     for order in ([new, old], [old, new], [old, new, new]):
         target = f"{scratch}/target{len(results)}"
         create_target(spark, target, WEATHER_MEASURES)
-        for batch in order:
-            merge_batch(batch, target, WEATHER_MEASURES)
+        for number, batch in enumerate(order):
+            merge_batch(batch, number, target, WEATHER_MEASURES)
         results.append(sorted((r["date"], r["run_id"], r["temperature_2m"]) for r in read_target(spark, target, WEATHER_MEASURES).collect()))
     assert results[0] == results[1] == results[2]
     # The newer run wins its two hours, NULL measure included; the third hour keeps the old run.
@@ -102,3 +102,32 @@ def test_upsert_stream_resumes_after_stop(spark, scratch):
     want = sorted(tuple(r) for r in latest_per_key(everything, WEATHER_MEASURES).collect())
     assert got == want
     assert [r[3] for r in got] == [2, 2, 1, 1]
+
+
+def test_jobs_go_on_where_they_stopped(spark, scratch):
+    from pathlib import Path
+
+    from envcast.plans import streams
+    from envcast.workspace import job_dir, source_name
+
+    jobs = [streams.incremental_landing_load, streams.upsert_latest_weather, streams.stream_dedup_landing]
+    table = f"{scratch}/weather_hourly.parquet"
+    _hours(spark, 1, F0, 3, 10.0).coalesce(1).write.mode("append").parquet(table)
+    assert [job(spark, scratch, files_per_batch=1).count() for job in jobs] == [3, 3, 3]
+    _hours(spark, 2, F0 + timedelta(days=1), 4, 20.0).coalesce(1).write.mode("append").parquet(table)
+    for _ in range(2):  # the second time nothing new has landed
+        assert [job(spark, scratch, files_per_batch=1).count() for job in jobs] == [7, 4, 7]
+    for job in jobs:
+        done = Path(job_dir(spark, job.__name__, source_name(scratch)), "checkpoint", "commits")
+        assert sorted(f.name for f in done.iterdir() if f.name.isdigit()) == ["0", "1"]
+
+
+def test_repeated_merge_starts_from_earlier_versions(spark, scratch):
+    target = f"{scratch}/target"
+    create_target(spark, target, WEATHER_MEASURES)
+    merge_batch(_hours(spark, 1, F0, 3, 10.0), 0, target, WEATHER_MEASURES)
+    # A write that stopped half-way leaves an incomplete version of the day; the batch then runs again.
+    _hours(spark, 9, F0, 1, 0.0).select("location_id", "date", "run_id", F.to_date("date").alias("day")).write.partitionBy("day").parquet(f"{target}/version=1")
+    merge_batch(_hours(spark, 2, F0 + timedelta(days=1), 1, 50.0), 1, target, WEATHER_MEASURES)
+    rows = read_target(spark, target, WEATHER_MEASURES)
+    assert sorted(r["run_id"] for r in rows.collect()) == [1, 1, 2]
