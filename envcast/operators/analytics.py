@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envcast.functions import wall_clock_epoch_seconds
-from envcast.schemas import POLLEN_COLUMNS
+from envcast.operators.quality import PHYSICAL_RANGES
+from envcast.schemas import POLLEN_COLUMNS, WEATHER_MEASURES
 
 DAY_SECONDS = 86400
 
@@ -79,6 +80,50 @@ def error_by_lead_day(weather: DataFrame, lo: float = -80.0, hi: float = 140.0)
     )
 
 
+def revision_by_variable(weather: DataFrame) -> DataFrame:
+    """Mean absolute revision of each weather measure by lead day, against the freshest forecast before each hour.
+
+    Values outside a measure's physical range are not used.  One window holds
+    all forecasts of one location for one instant, as many as the fetches that
+    reach it, so the measures share one shuffle and nothing is joined.
+    """
+    instant_us = instant_seconds() * 1_000_000
+    rows = one_row_per_hour(weather).withColumns({"instant_us": instant_us, "fetched_us": F.unix_micros("fetched_at")})
+    same_instant = Window.partitionBy("location_id", "instant_us")
+    revisions = []
+    for name, low, high in PHYSICAL_RANGES:
+        if name not in WEATHER_MEASURES:
+            continue
+        value = F.col(name)
+        used = value >= low if high is None else value.between(low, high)
+        latest = F.max(F.when(used & (F.col("fetched_us") <= F.col("instant_us")), F.struct("fetched_us", "run_id", "date", value.alias("value")))).over(same_instant)
+        other = (F.col("run_id") != latest["run_id"]) | (F.col("date") != latest["date"])
+        revisions.append(F.struct(F.lit(name).alias("variable"), F.when(used & other, F.abs(value - latest["value"])).alias("revision")))
+    lead = F.floor((F.col("instant_us") - F.col("fetched_us")) / F.lit(DAY_SECONDS * 1_000_000)).cast("int")
+    found = rows.select(lead.alias("lead_day"), F.array(*revisions).alias("revisions")).select("lead_day", F.inline("revisions"))
+    return found.filter("revision IS NOT NULL").groupBy("variable", "lead_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("revision").alias("mean_abs_revision")
+    )
+
+
+def poor_air_causes(air: DataFrame, above: float = 100.0) -> DataFrame:
+    """Hours with an air-quality index over ``above`` per location and pollutant with the greatest sub-index.
+
+    An hour counts for every pollutant that shares the greatest value, and for
+    ``unknown`` when no sub-index is usable (NULL or negative).
+    """
+    prefix = "us_aqi_"
+    indices = [c for c in air.columns if c.startswith(prefix)]
+    usable = {c: F.when(F.col(c) >= 0, F.col(c)) for c in indices}
+    greatest = F.greatest(*usable.values())
+    causes = F.array_compact(F.array(*[F.when(usable[c] == greatest, F.lit(c[len(prefix) :])) for c in indices]))
+    causes = F.when(greatest.isNull(), F.array(F.lit("unknown"))).otherwise(causes)
+    hours = one_row_per_hour(air.filter(F.col("us_aqi") > above))
+    return hours.select("location_id", F.explode(causes).alias("pollutant"), "us_aqi").groupBy("location_id", "pollutant").agg(
+        F.count(F.lit(1)).alias("hours"), F.max("us_aqi").alias("max_us_aqi")
+    )
+
+
 def daily_summary(enriched: DataFrame) -> DataFrame:
     """Per location, run and local day: hours, temperature range, worst AQI, mean allergy risk, flag counts."""
     return enriched.groupBy("location_id", "run_id", F.to_date("date").alias("day")).agg(
@@ -128,6 +173,19 @@ def best_hour_stretches(enriched: DataFrame) -> DataFrame:
     )
 
 
+def daily_best_windows(enriched: DataFrame) -> DataFrame:
+    """The longest stretch of best hours of each location and local day in any fetch run; the earliest of equals."""
+    day = F.to_date("date")
+    best = enriched.filter(F.col("best_overall_day_flag") == 1).select("location_id", "run_id", "date", day.alias("day")).distinct()
+    place = F.row_number().over(Window.partitionBy("location_id", "run_id", "day").orderBy("date"))
+    stretches = best.withColumn("island", wall_clock_epoch_seconds("date") - place.cast("long") * 3600)
+    stretches = stretches.groupBy("location_id", "run_id", "day", "island").agg(
+        F.count(F.lit(1)).alias("hours"), F.min("date").alias("start_date"), F.max("date").alias("end_date")
+    )
+    longest = F.min(F.struct((-F.col("hours")).alias("order"), "start_date", "end_date", "hours")).alias("w")
+    return stretches.groupBy("location_id", "day").agg(longest).select("location_id", "day", "w.start_date", "w.end_date", "w.hours")
+
+
 def top_days_by_readiness(enriched: DataFrame, top: int = 3) -> DataFrame:
     """Each location's local days ranked by mean planting readiness; ties share a rank; rank <= top."""
     days = (

@@ -44,6 +44,21 @@ def forecast_error_by_lead_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.error_by_lead_day(read_weather(spark, base_dir))
 
 
+def forecast_skill_by_variable(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute revision of each weather measure by lead day: which forecasts are stable."""
+    return analytics.revision_by_variable(read_weather(spark, base_dir))
+
+
+def poor_air_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Poor-air hours per location and the pollutant that drives them."""
+    return analytics.poor_air_causes(read_air(spark, base_dir))
+
+
+def daily_best_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's longest stretch of best hours per local day, for planning outdoor work."""
+    return analytics.daily_best_windows(enrich(read_weather(spark, base_dir), read_air(spark, base_dir)))
+
+
 def daily_location_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per location, run and local day summary of the enriched rows."""
     return analytics.daily_summary(enrich(read_weather(spark, base_dir), read_air(spark, base_dir)))

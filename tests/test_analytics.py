@@ -68,3 +68,25 @@ def test_coverage_gaps_and_repeated_hours(spark):
     rep = repeated_local_hours(w).collect()
     assert [(r["date"].hour, r["offsets"], r["min_offset"], r["max_offset"]) for r in rep] == [(2, 2, 0, 3600)]
     assert w.filter(F.col("date") == T0).count() == 2
+
+
+def test_daily_best_windows_equal_a_plain_search(spark, data_dir):
+    from itertools import groupby
+
+    from envcast.operators.analytics import daily_best_windows
+    from envcast.plans.enrich import enrich
+    from envcast.sources.tables import read_air, read_weather
+
+    base = f"{data_dir}/sf0.001"
+    enriched = enrich(read_weather(spark, base), read_air(spark, base)).select("location_id", "run_id", "date", "best_overall_day_flag")
+    hours = sorted({(r["location_id"], r["run_id"], r["date"]) for r in enriched.collect() if r["best_overall_day_flag"] == 1})
+    want = {}
+    for (location, _, day), rows in groupby(hours, lambda h: (h[0], h[1], h[2].date())):
+        dates = [r[2] for r in rows]
+        for start in dates:
+            n = 1
+            while start + timedelta(hours=n) in dates:
+                n += 1
+            want[location, day] = min(want.get((location, day), (0, start)), (-n, start))
+    got = {(r["location_id"], r["day"]): (-r["hours"], r["start_date"]) for r in daily_best_windows(enriched).collect()}
+    assert got == want and got
