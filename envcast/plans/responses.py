@@ -153,3 +153,13 @@ def fetch_and_load(
         if failed:
             raise FetchFailed(f"source fetch failed: {[r.asDict() for r in failed]}")
     return forecast_etl(landed, work_dir, destination, table, **sink_options)
+
+
+def fetch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The complete source requests of one fetch for every registered location, as ``fetch_and_load`` sends them."""
+    from envcast.sources.fetch import build_requests
+
+    return build_requests(read_table(spark, base_dir, "locations")).select(
+        "location_id", "feed", "latitude", "longitude", "variables", "timezone", "temperature_unit", "wind_speed_unit",
+        "precipitation_unit", "domains", "start_date", "end_date",
+    )

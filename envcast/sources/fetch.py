@@ -1,13 +1,13 @@
 """Fetching source responses for a table of requests.
 
-A request row names a location, a feed, its coordinates and zone and the
-date window.  ``fetch_responses`` calls a transport once per request inside
+A request row names a location and a feed and says all that the source is
+asked for: coordinates, variables, units, model and date window.  ``fetch_responses`` calls a transport once per request inside
 the executors (``mapInPandas`` over a request table repartitioned to the
 number of concurrent calls the source allows) and returns one payload row
 per request in the landed ``forecast_responses`` layout.  A failed call
 becomes a row with ``error`` set instead of failing the job, so the run can
 be reported and excluded.  The transport is injected: a callable taking the
-request as a dict and returning the response fields as a dict.  Results
+whole request row as a dict and returning the response fields as a dict.  Results
 must be landed (written) before use, so that later actions do not call the
 source again.
 """
@@ -15,31 +15,49 @@ source again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envcast.schemas import FEED_MEASURES, RESPONSE_SCHEMA
+from envcast.sources.payloads import DEFAULT_AIR_CAP, HORIZON_DAYS
 
-REQUEST_COLUMNS = ["response_id", "run_id", "location_id", "feed", "latitude", "longitude", "timezone", "start_date", "end_date"]
+#: What the scores expect of the weather feed, and the model of the air-quality feed.
+UNITS = {"temperature_unit": "fahrenheit", "wind_speed_unit": "mph", "precipitation_unit": "inch"}
+AIR_MODEL = "cams_global"
+FIRST_FETCH = datetime(2026, 6, 1)
 
 Transport = Callable[[dict], dict]
 
 
-def build_requests(windows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Request rows from valid request windows and the locations' coordinates and zones."""
-    valid = windows.filter(F.col("valid"))
-    joined = valid.join(locations.select("location_id", "latitude", "longitude", "timezone"), "location_id")
-    return joined.select(
-        F.xxhash64("run_id", "feed").alias("response_id"),
-        "run_id",
-        "location_id",
-        "feed",
-        "latitude",
-        "longitude",
-        "timezone",
-        "start_date",
-        "end_date",
+def build_requests(locations: DataFrame, fetched_at: datetime = FIRST_FETCH, air_cap: date = DEFAULT_AIR_CAP) -> DataFrame:
+    """One request per location and feed for a fetch at ``fetched_at`` (UTC).
+
+    The window starts on the location's own calendar date and ends a week
+    later, for air quality on ``air_cap`` at the latest; a window that would
+    end before it starts gives no request.
+    """
+    feeds = F.array(
+        *[
+            F.struct(
+                F.lit(feed).alias("feed"),
+                F.array(*[F.lit(m) for m in measures]).alias("variables"),
+                *[F.lit(unit if feed == "forecast" else None).cast("string").alias(name) for name, unit in UNITS.items()],
+                F.lit(AIR_MODEL if feed == "air_quality" else None).cast("string").alias("domains"),
+            )
+            for feed, measures in FEED_MEASURES.items()
+        ]
+    )
+    instant = F.lit(fetched_at.isoformat(" ")).cast("timestamp_ntz")
+    start = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("timezone"), instant))
+    rows = locations.select("location_id", "latitude", "longitude", start.alias("start_date"), F.inline(feeds))
+    week = F.date_add("start_date", HORIZON_DAYS)
+    rows = rows.withColumn("end_date", F.when(F.col("feed") == "air_quality", F.least(week, F.lit(air_cap))).otherwise(week))
+    run_id = F.xxhash64("location_id", instant.cast("string"))
+    return rows.filter("end_date >= start_date").select(
+        F.xxhash64(run_id, "feed").alias("response_id"), run_id.alias("run_id"), "location_id", "feed", "latitude", "longitude",
+        "variables", F.lit("auto").alias("timezone"), *UNITS, "domains", "start_date", "end_date",
     )
 
 
@@ -59,7 +77,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, concurrency: int
                 row = {k: None for k in fields}
                 row.update(response_id=req["response_id"], run_id=req["run_id"], location_id=req["location_id"], feed=req["feed"])
                 row["fetched_at"] = _dt.datetime.now(_dt.timezone.utc)
-                row["variables"] = feed_vars.get(req["feed"], [])
+                row["variables"] = list(req["variables"]) if "variables" in req else feed_vars.get(req["feed"], [])
                 try:
                     got = transport(dict(req, variables=row["variables"]))
                     for k in fields:
@@ -71,4 +89,4 @@ def fetch_responses(requests: DataFrame, transport: Transport, concurrency: int
                 out.append(row)
             yield _pd.DataFrame(out, columns=fields)
 
-    return requests.select(*REQUEST_COLUMNS).repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)
+    return requests.repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)

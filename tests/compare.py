@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -27,6 +28,8 @@ def duck_result(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -7,7 +7,7 @@ import pytest
 from envcast.operators.frames import coerce_numeric, normalize_columns, sort_chronological
 from envcast.schemas import WEATHER_MEASURES
 from envcast.sources import payloads
-from envcast.sources.fetch import fetch_responses
+from envcast.sources.fetch import build_requests, fetch_responses
 
 
 def test_normalize_columns_and_collision(spark):
@@ -79,3 +79,16 @@ def test_fetch_and_load_end_to_end(spark, scratch):
     assert sorted((r["location_id"], r["date"].hour) for r in out.collect()) == [(1, 0), (1, 1)]
     with pytest.raises(FetchFailed):
         fetch_and_load(requests, transport, scratch + "/strict", fail_on_error=True)
+
+
+def test_transport_gets_complete_requests(spark):
+    # A made-up transport that answers with what it was asked for, as the error text.
+    def transport(req):
+        raise ValueError(" ".join(str(req[k]) for k in ("temperature_unit", "domains", "start_date", "end_date")) + f" {len(req['variables'])}")
+
+    locations = spark.createDataFrame([(1, 40.0, -74.0, "America/New_York")], "location_id long, latitude double, longitude double, timezone string")
+    rows = {r["feed"]: r for r in fetch_responses(build_requests(locations), transport).collect()}
+    assert rows["forecast"]["error"] == "ValueError: fahrenheit None 2026-05-31 2026-06-07 7"
+    assert rows["air_quality"]["error"] == "ValueError: None cams_global 2026-05-31 2026-06-05 19"
+    assert rows["forecast"]["run_id"] == rows["air_quality"]["run_id"]
+    assert build_requests(locations, datetime(2026, 7, 1)).count() == 1  # past the last air-quality date
