@@ -71,10 +71,10 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, length: int, part: int, wa
     # A substring labels some window if it is the largest of the labels around it.
     padded = np.concatenate([np.zeros(width - 1, np.uint64), label, np.zeros(width - 1, np.uint64)])
     labelling = np.flatnonzero(sliding(padded, width, np.maximum, 0)[: len(parts)] == parts)
-    again = (parts[labelling[1:]] == parts[labelling[:-1]]) & (np.diff(labelling) < width)
+    again = (parts[labelling[1:]] == parts[labelling[:-1]]) & (np.diff(labelling) <= width)
     several = np.zeros(len(begins), bool)
     if len(begins):
-        # Both places lie in the windows from (second - width + 1) to the first.
+        # Both places lie in the windows from (second - width + 1) to the first; places ``width`` apart label neighbouring windows.
         low, high = (labelling[1:][again] - width + 1).clip(0), labelling[:-1][again]
         for at in (low, high):
             run = np.searchsorted(begins, at, "right") - 1

@@ -34,6 +34,15 @@ def test_same_as_counting_every_string(spark, seed, length):
     assert [got[i] for i in range(len(texts))] == brute_force(texts, length)
 
 
+@pytest.mark.parametrize("period", [26, 201])
+def test_repeats_within_the_only_document(spark, period):
+    r = random.Random(period)
+    text = "".join(r.choice("abcdefgh") for _ in range(period - 1)) + "\n"
+    text = "A first line. " + text * (1200 // period) + "A last line."
+    got = without_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string"), 400)
+    assert [bytes(row["kept"]) for row in got.collect()] == brute_force([text], 400)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "x" + "abcdefgh" * 2), (1, "x" + "abcdefgh" * 2), (None, "unique text")], "doc_id long, text string")
     assert sorted(bytes(r["kept"]) for r in without_repeats(docs, 9).collect()) == [b"", b"", b"unique text"]
