@@ -21,16 +21,21 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|option|button|svg|math|iframe|object|canvas|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|</?[a-zA-Z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
-    re.DOTALL | re.IGNORECASE,
+    re.DOTALL,
 )
+#: Elements whose content is no markup: they reach to their end tag, or else to the end of the page.
+_RAW = {name: re.compile(rf"</{name}\s*>|\Z", re.IGNORECASE) for name in "script style noscript textarea iframe title".split()}
+#: Other elements whose text is not part of the page's; ``_FOREIGN`` ones may be empty tags, as may all tags in them.
+_LEFT_OUT = set("template select datalist option button svg math object canvas".split())
+_FOREIGN = {"svg", "math"}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements inside a line of text; every other tag ends a block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_END_OPTIONAL = set("p li td th tr dt dd".split())
 _SIDE_TAGS = set("nav footer aside form dialog menu fieldset".split())
 _MAIN_TAGS = {"article", "main"}
 _SIDE_NAMES = set(
@@ -62,6 +67,47 @@ def _place(tag: str, attributes: str, inside: int) -> int:
     return MAIN if tag in _MAIN_TAGS else inside
 
 
+def _tags(html: str) -> list[tuple[int, int, str, str, str]]:
+    """Begin, end, slash, name and attributes of each tag; comments and elements left out are one entry without a name.
+
+    An element is left out up to its own end tag.  If an enclosing element or
+    the page ends first, only its tag goes, and the text of an option.
+    """
+    found: list[tuple[int, int, str, str, str]] = []
+    opened: list[tuple[str, int, bool]] = []
+    at = 0
+
+    def last(tag: str) -> int | None:
+        return next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
+
+    while token := _TOKEN.search(html, at):
+        begin, at = token.span()
+        slash, tag, attributes = token[1] or "", (token[2] or "").lower(), token[3] or ""
+        if slash:
+            if tag not in _INLINE and (k := last(tag)) is not None:
+                first = opened[k][1]
+                del opened[k:]
+                if tag in _LEFT_OUT:
+                    begin, slash, tag = found[first][0], "", ""
+                    del found[first:]
+        elif tag:
+            foreign = tag in _FOREIGN or bool(opened) and opened[-1][2]
+            if foreign and attributes.endswith("/"):
+                tag = ""
+            elif tag in _RAW:
+                at, tag = _RAW[tag].search(html, at).end(), ""
+            elif tag not in _INLINE and tag not in _VOID and tag not in _END_OPTIONAL:
+                # These do not nest: the next one ends the one before.
+                if tag in ("button", "select") and (k := last(tag)) is not None or tag == "option" and opened and opened[k := len(opened) - 1][0] == tag:
+                    del opened[k:]
+                opened.append((tag, len(found), foreign))
+                if tag == "option":
+                    following = _TOKEN.search(html, at)
+                    at = following.start() if following else len(html)
+        found.append((begin, at, slash, tag, attributes))
+    return found
+
+
 def text_blocks(html: str) -> list[Block]:
     """The page's text blocks in order, without markup, scripts, styles and form controls.
 
@@ -79,27 +125,27 @@ def text_blocks(html: str) -> list[Block]:
         pieces.clear()
         linked.clear()
 
-    for found in _TOKEN.finditer(html):
-        if found.start() > at:
-            pieces.append(html[at : found.start()])
+    for begin, end, slash, tag, attributes in _tags(html):
+        if begin > at:
+            pieces.append(html[at:begin])
             if in_link:
                 linked.append(pieces[-1])
-        at, tag = found.end(), (found[3] or "").lower()
+        at = end
         if not tag:
             continue
         if tag in _INLINE:
             if tag == "a":
-                in_link = not found[2]
+                in_link = not slash
             elif tag == "br":
                 pieces.append(" ")
             if tag not in ("span", "small", "font"):
                 continue
         else:
             close()
-        if not found[2]:
-            if tag not in _VOID and tag not in ("p", "li", "td", "th", "tr", "dt", "dd") or _NAMED.search(found[4]):
+        if not slash:
+            if tag not in _VOID and tag not in _END_OPTIONAL or _NAMED.search(attributes):
                 inside = open_tags[-1][1] if open_tags else PLAIN
-                own = _place(tag, found[4], inside)
+                own = _place(tag, attributes, inside)
                 if own != inside and tag in _INLINE:
                     close()
                 if tag not in _VOID:

@@ -2,6 +2,7 @@ import re
 from html import unescape
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from envcast.llm.html_text import LABELLED_BLOCKS, Split, block_tree, main_text, page_text
@@ -31,6 +32,33 @@ def test_pages_without_semantic_elements():
     assert page_text(page) == f"A heading\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<form><input list="x"><datalist id="x"><option value="a"><option value="b">B</datalist></form>',
+        '<select><option>A<option>B</select>',
+        '<div><select><option>A<option>B</div>',
+        '<svg class="icon" viewBox="0 0 1 1" />',
+        '<svg><title/><style/><g><path d="M0 0"/></g><svg><text>A</text></svg><text>B</text></svg>',
+        '<div><canvas></div>',
+        '<div><svg><path d="M0 0"></div>',
+        '<object><object>A</object>B</object>',
+        '<title>A</title><script>"<option>"</script><textarea><svg></textarea>',
+    ],
+)
+@pytest.mark.parametrize("after", ["", "<button>C</button><svg><path/></svg><select><option>D</option></select><canvas></canvas>"])
+def test_text_after_elements_left_out_stays(before, after):
+    assert page_text(f"<body>{before}<article><p>One</p><p>{LONG}</p></article>{after}</body>") == f"One\n{LONG}"
+
+
+def test_a_button_without_end_tag_hides_no_article():
+    assert page_text(f"<div><button>Menu</div><article><p>{LONG}</p></article><button>Share</button>").endswith(LONG)
+
+
+def test_raw_text_without_end_tag_reaches_to_the_end():
+    assert page_text(f"<article><p>{LONG}</p></article><script>var a = '<article><p>{LONG}</p></article>'") == LONG
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "plain words", "<p>" * 3000, "<script>", "<a href='x", "<b" + " '" * 2000]
     docs = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id long, html string")
