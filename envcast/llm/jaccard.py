@@ -101,7 +101,8 @@ def block_marks(found: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, lis
         marks = mixed((total[at[1:]] - total[at[:-1]]) ^ mixed(np.arange(level.blocks, dtype=np.uint64) + np.uint64(number << 32)))
         full = at[1:] > at[:-1]
         marks = marks if len(full) - full.sum() > level.spare else marks[full]
-        least[number % 2] = len(marks) - (level.blocks - 1 - level.spare)
+        # A partner may leave its empty blocks out, so only full ones are sure to be marked on both sides.
+        least[number % 2] = max(1, int(full.sum()) - (level.blocks - 1 - level.spare))
         out.append(marks & ~np.uint64(1) | np.uint64(number % 2))
     return np.concatenate(out), least
 

@@ -56,6 +56,13 @@ def test_same_as_comparing_every_two_documents(spark, seed, size, threshold):
     assert got == brute_force(rows, size, threshold)
 
 
+def test_a_pair_that_shares_few_full_blocks(spark):
+    # The first set leaves more blocks empty than may be left out, the second does not.
+    five = " ".join(f"w{k}" for k in range(61, 66))
+    got = jaccard_groups(spark.createDataFrame([(1, five), (2, five + " w66")], "doc_id long, text string"), 1, Fraction(4, 5))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 5, 1, 1), (2, 6, 1, 1)]
+
+
 def test_a_large_family_is_cut_into_tiles(spark, monkeypatch):
     rows = [(i, " ".join(f"w{k}" for k in range(200)) + f" x{i % 700}") for i in range(1400)]
     got = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, Fraction(9, 10))
