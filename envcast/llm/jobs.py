@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from envcast.llm.decontaminate import contamination
 from envcast.llm.embeddings import near_duplicates
 from envcast.llm.html_text import main_text
+from envcast.llm.infilling import fill_in_middle, restored
 from envcast.llm.jaccard import jaccard_groups
 from envcast.llm.packing import packed_sequences
 from envcast.llm.personal_data import KINDS, personal_data
+from envcast.llm.piece_tokens import piece_tokens
 from envcast.llm.quality import fit_quality, held_out, quality_score
 from envcast.llm.repeats import without_repeats
 from envcast.llm.secrets import BASE_RULES, find_secrets
@@ -114,3 +116,21 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc.doc_id", F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def piece_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of what they decode to."""
+    coded = piece_tokens(_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return coded.select(
+        "doc.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in the middle, and that it can be restored."""
+    moved = fill_in_middle(_table(spark, base_dir, "documents"), seed=7, rate=100, suffix_first=50)
+    return moved.select(
+        "doc.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
