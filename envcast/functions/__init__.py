@@ -13,6 +13,7 @@ from envcast.functions.columns import (
     to_local_wall_clock,
     weekday_name,
     wall_clock_epoch_seconds,
+    week_number,
 )
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "to_local_wall_clock",
     "weekday_name",
     "wall_clock_epoch_seconds",
+    "week_number",
 ]

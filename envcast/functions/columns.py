@@ -97,6 +97,11 @@ def wall_clock_epoch_seconds(ntz) -> Column:
 
 
 
+def week_number(date) -> Column:
+    """Weeks between 1970-01-01 and a date; hourly tables are cut into parts by it."""
+    return F.floor(F.date_diff(F.to_date(_col(date)), F.lit("1970-01-01").cast("date")) / 7).cast("int")
+
+
 def normalized_column_name(name: str) -> str:
     """The canonical form of one column name (same rule as ``normalize_name``)."""
     import re

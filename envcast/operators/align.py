@@ -45,7 +45,7 @@ def allow_series_copartitioning(spark) -> None:
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
-def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False, measures: list[str] = MEASURES) -> DataFrame:
+def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False, measures: list[str] = MEASURES, carry: list[str] = []) -> DataFrame:
     """Distinct merged hours with ``copies``, the number of times each occurs in the merge.
 
     The join pairs distinct feed rows only; a merged row stands for
@@ -53,15 +53,15 @@ def merge_counted(weather: DataFrame, air: DataFrame, utc: bool = False, measure
     one by one.  Both sides are partitioned by series (one fetch run of one
     location, bounded by the forecast horizon), so a hot location still
     spreads over all tasks and the merged rows stay grouped by series for
-    the fill that follows.  Only ``measures`` are read and kept; rows that
-    differ in other measures then count as copies.
+    the fill that follows.  Only ``measures`` and the weather columns in
+    ``carry`` are read and kept; rows that differ in others then count as copies.
     """
     keys = merge_keys(utc)
     allow_series_copartitioning(weather.sparkSession)
-    w = counted(weather.select(*keys, *(m for m in WEATHER_MEASURES if m in measures))).withColumnRenamed(COPIES, "_cw").repartition(*SERIES)
+    w = counted(weather.select(*keys, *carry, *(m for m in WEATHER_MEASURES if m in measures))).withColumnRenamed(COPIES, "_cw").repartition(*SERIES)
     a = counted(air.select(*keys, *(m for m in AIR_MEASURES if m in measures))).withColumnRenamed(COPIES, "_ca").repartition(*SERIES)
     joined = w.join(a, keys, "inner")
-    return joined.select(*keys, *(m for m in MEASURES if m in measures), (F.col("_cw") * F.col("_ca")).alias(COPIES))
+    return joined.select(*keys, *carry, *(m for m in MEASURES if m in measures), (F.col("_cw") * F.col("_ca")).alias(COPIES))
 
 
 def expand_copies(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from envcast.functions import wall_clock_epoch_seconds
 from envcast.operators.quality import PHYSICAL_RANGES
-from envcast.schemas import POLLEN_COLUMNS, WEATHER_MEASURES
+from envcast.schemas import FLAGS, POLLEN_COLUMNS, WEATHER_MEASURES
 
 DAY_SECONDS = 86400
 
@@ -106,6 +106,29 @@ def revision_by_variable(weather: DataFrame) -> DataFrame:
     )
 
 
+def flag_outcomes_by_lead_day(hours: DataFrame) -> DataFrame:
+    """How often each flag forecast some days ahead agreed with the freshest forecast before the hour.
+
+    ``hours`` are flagged hours with ``fetched_at``.  The window holds all
+    forecasts of one location for one instant, as many as the fetches that reach
+    it, so nothing is joined; outcomes are summed up before they are shuffled.
+    """
+    rows = hours.withColumns({"instant_us": instant_seconds() * 1_000_000, "fetched_us": F.unix_micros("fetched_at")})
+    fetch = F.struct("fetched_us", "run_id", "date", *FLAGS)
+    same_instant = Window.partitionBy("location_id", "instant_us")
+    rows = rows.withColumn("freshest", F.max(F.when(F.col("fetched_us") <= F.col("instant_us"), fetch)).over(same_instant))
+    rows = rows.filter(F.col("freshest").isNotNull() & (F.struct("fetched_us", "run_id", "date") != F.struct("freshest.fetched_us", "freshest.run_id", "freshest.date")))
+    outcomes = {"hits": (1, 1), "false_alarms": (1, 0), "misses": (0, 1), "correct_negatives": (0, 0)}
+    counts = [
+        F.count_if((F.col(flag) == then) & (F.col(f"freshest.{flag}") == now)).alias(f"{flag}_{name}")
+        for flag in FLAGS for name, (then, now) in outcomes.items()
+    ]
+    lead = F.floor((F.col("instant_us") - F.col("fetched_us")) / F.lit(DAY_SECONDS * 1_000_000)).cast("int")
+    by_day = rows.groupBy(lead.alias("lead_day")).agg(*counts)
+    per_flag = [F.struct(F.lit(flag).alias("flag"), *[F.col(f"{flag}_{name}").alias(name) for name in outcomes]) for flag in FLAGS]
+    return by_day.select("lead_day", F.inline(F.array(*per_flag))).select("flag", "lead_day", *outcomes)
+
+
 def poor_air_causes(air: DataFrame, above: float = 100.0) -> DataFrame:
     """Hours with an air-quality index over ``above`` per location and pollutant with the greatest sub-index.
 

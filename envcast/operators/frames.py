@@ -40,11 +40,7 @@ def coerce_numeric(df: DataFrame, keep: list[str] = ["date"]) -> DataFrame:
     return df.select(*cols)
 
 
-def sort_chronological(df: DataFrame) -> DataFrame:
-    """Output order: location, run, then time with missing times last.
-
-    A global sort is a range shuffle; use it once, at the output, and only
-    when a consumer needs ordered files.
-    """
-    keys = [F.col(c).asc_nulls_last() for c in ("location_id", "run_id") if c in df.columns]
-    return df.orderBy(*keys, F.col("date").asc_nulls_last())
+def chronological_order(columns: list[str]) -> list[str]:
+    """Order of the published hours: location, time, run, then all other columns, so that no tie is left to chance."""
+    first = ["location_id", "date", "run_id"]
+    return first + [c for c in columns if c not in first]

@@ -19,10 +19,21 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def _tagged_copy(df: DataFrame) -> DataFrame:
+def write_in_order(df: DataFrame, order_by: list[str], path: str) -> DataFrame:
+    """Write ``df`` as files that hold its rows in order when they are read by name, and return them.
+
+    Rows are dealt by ranges of ``order_by``, so equally large files keep the
+    order of the whole table however many rows share the first column.  Column
+    ``_mid`` grows in that order; ``numbered`` turns it into positions.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _tagged_copy(df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by), path)
+
+
+def _tagged_copy(df: DataFrame, path: str | None = None) -> DataFrame:
     from envcast.workspace import job_dir
 
-    path = job_dir(df.sparkSession, "keys", uuid.uuid4().hex)
+    path = path or job_dir(df.sparkSession, "keys", uuid.uuid4().hex)
     df.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -38,7 +49,11 @@ def sequential_ids(df: DataFrame, id_col: str, order_by: list[str] | None = None
     if order_by:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
-    tagged = _tagged_copy(df)
+    return numbered(_tagged_copy(df), id_col)
+
+
+def numbered(tagged: DataFrame, id_col: str) -> DataFrame:
+    """``id_col`` from 1 without gaps, in the order of the written tags."""
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -121,11 +121,11 @@ def moments(freq: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def long_values(df: DataFrame, columns: list[str], weight: str | None = None) -> DataFrame:
-    """(column_name, value, w) for every non-NULL profiled value; w is the row's weight (1 by default)."""
+def long_values(df: DataFrame, columns: list[str], weight: str | None = None, keep: list[str] = []) -> DataFrame:
+    """(column_name, value, w), after the columns in ``keep``, for every non-NULL profiled value; w is the row's weight (1 by default)."""
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _profile_value(c).alias("value")) for c in columns])
-    return df.select(F.inline(pairs), w.alias("w")).filter(F.col("value").isNotNull())
+    return df.select(*keep, F.inline(pairs), w.alias("w")).filter(F.col("value").isNotNull())
 
 
 def exact_quantiles(long: DataFrame, qs=QUARTILES, freq: DataFrame | None = None) -> DataFrame:

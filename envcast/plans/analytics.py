@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from envcast.operators import analytics
 from envcast.operators.align import repeated_local_hours
 from envcast.operators.quality import late_arrivals, range_violations, rows_in_range
+from envcast.operators.scoring import score_hours
 from envcast.plans.enrich import enrich
 from envcast.sources.tables import read_air, read_table, read_weather
 from envcast.workspace import run_dir
@@ -49,6 +50,13 @@ def forecast_skill_by_variable(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.revision_by_variable(read_weather(spark, base_dir))
 
 
+def flag_reliability_by_lead_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each flag forecast some days ahead still held in the freshest forecast."""
+    weather, air = (analytics.one_row_per_hour(read(spark, base_dir)) for read in (read_weather, read_air))
+    hours = weather.drop("ingested_at").join(air.drop("fetched_at", "ingested_at"), FEED_KEYS)
+    return analytics.flag_outcomes_by_lead_day(score_hours(hours))
+
+
 def poor_air_causes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Poor-air hours per location and the pollutant that drives them."""
     return analytics.poor_air_causes(read_air(spark, base_dir))

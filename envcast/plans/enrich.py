@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envcast.operators.align import COPIES, expand_copies, merge_counted, merge_feeds
+from envcast.functions import instant_to_utc_ntz
 from envcast.operators.cleaning import drop_duplicates, fill_gaps
 from envcast.operators.quality import null_counts, summary_statistics
 from envcast.operators import scoring
+from envcast.operators.running import DAY_STATE, day_states, running_profile
 from envcast.operators.scoring import score_hours
 from envcast.schemas import ENRICHED_COLUMNS, HOUR_KEYS, SERIES_KEYS
+from envcast.sinks.versions import VersionedTable
 from envcast.sources.tables import read_air, read_weather
-from envcast.workspace import fresh_name, land_bucketed, run_dir
+from envcast.workspace import fresh_name, job_dir, land_bucketed, run_dir, source_name
 
 log = logging.getLogger(__name__)
 
@@ -186,6 +189,26 @@ def approx_summary_statistics_job(spark: SparkSession, base_dir: str) -> DataFra
     return summary_statistics(_counted(spark, base_dir), approximate=True, weight=COPIES)
 
 
+def profile_new_days(weather: DataFrame, air: DataFrame, table: VersionedTable) -> DataFrame:
+    """Add the state of every fetch day that ``table`` lacks, reading no other days, and return the running profile."""
+    fetch_day = F.to_date(instant_to_utc_ntz("fetched_at"))
+    known = [day for day, _ in table.versions()]
+    weather = weather.withColumn("fetch_day", fetch_day).filter(~F.col("fetch_day").cast("string").isin(known))
+    runs = weather.select(*SERIES_KEYS).distinct()
+    merged = merge_counted(weather, air.join(runs, SERIES_KEYS, "left_semi"), carry=["fetch_day"])
+    if not weather.isEmpty():
+        hours, work_table = land_bucketed(score_hours(merged), SERIES_KEYS, "profiled_hours")
+        table.add(day_states(hours, COPIES), max([0, *(n + 1 for n in table.commits())]))
+        weather.sparkSession.sql(f"DROP TABLE IF EXISTS {work_table}")
+    return running_profile(table.read())
+
+
+def running_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of all scored hours up to each fetch day, kept as one mergeable state per day."""
+    table = VersionedTable(spark, job_dir(spark, "running_profile", source_name(base_dir)), DAY_STATE, "fetch_day")
+    return profile_new_days(read_weather(spark, base_dir), read_air(spark, base_dir), table)
+
+
 def null_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per column of the scored rows before cleanup."""
     return null_counts(_counted(spark, base_dir), weight=COPIES)
@@ -226,16 +249,11 @@ def stage_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview(enriched: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` rows of each location by (date, run_id), plus rows tied with the n-th.
 
-    Only rows at a location's ``n`` earliest distinct hours can qualify, so
-    those hours are found first (one row per location and hour) and the final
-    ranking runs on that small candidate set.
+    Each task drops what cannot be among its own first ``n`` before the rows are
+    shuffled, so the rows are computed once and a hot location sends few of them.
     """
-    hours = enriched.select("location_id", "date").distinct()
-    by_hour = Window.partitionBy("location_id").orderBy("date")
-    first_hours = hours.withColumn("_r", F.row_number().over(by_hour)).filter(F.col("_r") <= n).drop("_r")
-    candidates = enriched.join(first_hours, ["location_id", "date"], "left_semi")
     w = Window.partitionBy("location_id").orderBy("date", "run_id")
-    return candidates.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+    return enriched.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
 
 
 def preview_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from envcast.operators.frames import chronological_order
+from envcast.operators.keys import numbered, write_in_order
 from envcast.operators.scoring import score_hours
-from envcast.plans.enrich import enrich
+from envcast.plans.enrich import enrich, run_enrichment
 from envcast.schemas import AIR_MEASURES, ENRICHED_SCHEMA, FLAGS, MEASURES, SCORES, WEATHER_MEASURES
 from envcast.sinks.writers import read_csv, write_csv, write_table
 from envcast.sources import csv_exports
 from envcast.sources.tables import read_air, read_table, read_weather
-from envcast.workspace import fresh_name, job_dir, run_dir
+from envcast.workspace import fresh_name, job_dir, run_dir, source_name, written_files
 
 
 # The scored CSV rows: export keys, measures and scores as DOUBLE, flags as INT.
@@ -80,18 +82,34 @@ def csv_staged_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 STAGING_TABLE = "envcast.staging_environmental_raw"
 
 
+def _export_dir(spark: SparkSession, base_dir: str) -> str:
+    return job_dir(spark, "csv_sink", source_name(base_dir), "enriched_csv")
+
+
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched table written as headed CSV and read back with its schema."""
-    path = job_dir(spark, "csv_sink", "enriched_csv")
+    path = _export_dir(spark, base_dir)
     write_csv(enrich(read_weather(spark, base_dir), read_air(spark, base_dir)), path)
     return read_csv(spark, path, ENRICHED_SCHEMA)
 
 
-def staging_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The enriched CSV loaded into the typed staging table staging_environmental_raw."""
-    path = job_dir(spark, "staging_load", "enriched_csv")
-    write_csv(enrich(read_weather(spark, base_dir), read_air(spark, base_dir)), path)
-    typed = read_csv(spark, path, ENRICHED_SCHEMA, fail_on_bad=True)
-    return write_table(typed, STAGING_TABLE, job_dir(spark, "tables", "staging_environmental_raw"))
+def load_staging(spark: SparkSession, csv_dir: str, table: str = STAGING_TABLE) -> DataFrame:
+    """Load exported CSV files into the typed staging table; a value that does not fit its column fails the load."""
+    typed = read_csv(spark, csv_dir, ENRICHED_SCHEMA, fail_on_bad=True)
+    return write_table(typed, table, job_dir(spark, "tables", table.split(".")[-1]))
 
 
+def staging_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The CSV files of ``csv_sink`` loaded into the staging table; they are exported first if there are none yet."""
+    if not written_files(spark, _export_dir(spark, base_dir) + "/_SUCCESS"):
+        csv_sink(spark, base_dir)
+    return load_staging(spark, _export_dir(spark, base_dir))
+
+
+def sort_chronological(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enriched table published in time order per location, as files that can be read from top to bottom."""
+    work, out = run_dir(spark, "enrich_hourly"), run_dir(spark, "sort_chronological")
+    # The order's ranges are found from a sample first, so the rows are landed before they are dealt.
+    enriched, _ = run_enrichment(read_weather(spark, base_dir), read_air(spark, base_dir), work, with_diagnostics=False)
+    ordered = write_in_order(enriched, chronological_order(ENRICHED_SCHEMA.names), f"{out}/hours")
+    return numbered(ordered, "position").select("position", *ENRICHED_SCHEMA.names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from envcast.sources import raw_json
 from envcast.sources.tables import read_table
-from envcast.workspace import fresh_name, job_dir, source_name
+from envcast.workspace import fresh_name, job_dir, run_dir, source_name
 
 
 def land_records(records: DataFrame, landing_dir: str) -> DataFrame:
@@ -46,6 +46,24 @@ def json_field_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_json.extract_fields(read_table(spark, base_dir, "api_records"))
 
 
+def land_hourly_values(records: DataFrame, out_dir: str) -> DataFrame:
+    """Write the hourly values of all usable JSON responses, and a report of the others, below ``out_dir``.
+
+    ``hourly`` has one row per response, variable and hour; ``unusable`` has one
+    row per response, or whole record, that gave none, with the reason.
+    """
+    spark = raw_json.json_session(records.sparkSession)
+    responses = raw_json.json_responses(records)
+    raw_json.hourly_values(responses).write.parquet(f"{out_dir}/hourly")
+    responses.filter("reason IS NOT NULL").select("record_id", "response_no", "reason").write.parquet(f"{out_dir}/unusable")
+    return spark.read.parquet(f"{out_dir}/hourly")
+
+
+def raw_json_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts kept as raw JSON as a typed table of hourly values."""
+    return land_hourly_values(read_table(spark, base_dir, "api_records"), run_dir(spark, "raw_json_hourly"))
+
+
 def api_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and parseable records per normalised source label."""
     raw_json.json_session(spark)

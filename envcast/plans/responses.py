@@ -163,3 +163,13 @@ def fetch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         "location_id", "feed", "latitude", "longitude", "variables", "timezone", "temperature_unit", "wind_speed_unit",
         "precipitation_unit", "domains", "start_date", "end_date",
     )
+
+
+def resume_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The requests that interrupted or partly failed fetch runs must still send, as ``finish_fetch`` takes them."""
+    from envcast.sources.fetch import open_requests
+
+    return open_requests(_responses(spark, base_dir), read_table(spark, base_dir, "locations")).select(
+        "location_id", "run_id", "feed", "latitude", "longitude", "variables", "timezone", "temperature_unit", "wind_speed_unit",
+        "precipitation_unit", "domains", "start_date", "end_date",
+    )

@@ -5,14 +5,15 @@ returns; the test suite compares every job with its file.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
 def sql_text(name: str) -> str:
-    """The text of ``<name>.sql`` in this folder."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The text of ``<name>.sql`` in this folder; ``{other}`` in it stands for the query in ``other.sql``."""
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"({sql_text(other[1])})", (_HERE / f"{name}.sql").read_text())
 
 
 def available() -> list[str]:

@@ -20,8 +20,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envcast.functions import instant_to_utc_ntz
 from envcast.schemas import FEED_MEASURES, RESPONSE_SCHEMA
-from envcast.sources.payloads import DEFAULT_AIR_CAP, HORIZON_DAYS
+from envcast.sources.payloads import DEFAULT_AIR_CAP, HORIZON_DAYS, good_responses
+from envcast.workspace import written_files
 
 #: What the scores expect of the weather feed, and the model of the air-quality feed.
 UNITS = {"temperature_unit": "fahrenheit", "wind_speed_unit": "mph", "precipitation_unit": "inch"}
@@ -32,7 +34,14 @@ Transport = Callable[[dict], dict]
 
 
 def build_requests(locations: DataFrame, fetched_at: datetime = FIRST_FETCH, air_cap: date = DEFAULT_AIR_CAP) -> DataFrame:
-    """One request per location and feed for a fetch at ``fetched_at`` (UTC).
+    """One request per location and feed for a fetch at ``fetched_at`` (UTC)."""
+    instant = F.lit(fetched_at.isoformat(" ")).cast("timestamp_ntz")
+    run_id = F.xxhash64("location_id", instant.cast("string"))
+    return requests_of_runs(locations.withColumns({"run_id": run_id, "instant": instant}), air_cap)
+
+
+def requests_of_runs(runs: DataFrame, air_cap: date = DEFAULT_AIR_CAP) -> DataFrame:
+    """Both feeds' requests of fetch runs: their location's columns, ``run_id`` and ``instant`` (UTC wall clock).
 
     The window starts on the location's own calendar date and ends a week
     later, for air quality on ``air_cap`` at the latest; a window that would
@@ -49,14 +58,12 @@ def build_requests(locations: DataFrame, fetched_at: datetime = FIRST_FETCH, air
             for feed, measures in FEED_MEASURES.items()
         ]
     )
-    instant = F.lit(fetched_at.isoformat(" ")).cast("timestamp_ntz")
-    start = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("timezone"), instant))
-    rows = locations.select("location_id", "latitude", "longitude", start.alias("start_date"), F.inline(feeds))
+    start = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("timezone"), F.col("instant")))
+    rows = runs.select("run_id", "location_id", "latitude", "longitude", start.alias("start_date"), F.inline(feeds))
     week = F.date_add("start_date", HORIZON_DAYS)
     rows = rows.withColumn("end_date", F.when(F.col("feed") == "air_quality", F.least(week, F.lit(air_cap))).otherwise(week))
-    run_id = F.xxhash64("location_id", instant.cast("string"))
     return rows.filter("end_date >= start_date").select(
-        F.xxhash64(run_id, "feed").alias("response_id"), run_id.alias("run_id"), "location_id", "feed", "latitude", "longitude",
+        F.xxhash64("run_id", "feed").alias("response_id"), "run_id", "location_id", "feed", "latitude", "longitude",
         "variables", F.lit("auto").alias("timezone"), *UNITS, "domains", "start_date", "end_date",
     )
 
@@ -90,3 +97,36 @@ def fetch_responses(requests: DataFrame, transport: Transport, concurrency: int
             yield _pd.DataFrame(out, columns=fields)
 
     return requests.repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)
+
+
+def open_requests(responses: DataFrame, locations: DataFrame, air_cap: date = DEFAULT_AIR_CAP) -> DataFrame:
+    """The requests of landed fetch runs that have no good response yet.
+
+    A run needs one good response of each feed.  Its earliest response says when
+    it was fetched, so a repeated request asks for the window of the first one.
+    """
+    runs = responses.groupBy("location_id", "run_id").agg(F.min("fetched_at").alias("first"))
+    runs = runs.join(locations, "location_id").withColumn("instant", instant_to_utc_ntz("first"))
+    good = good_responses(responses).select("location_id", "run_id", "feed").distinct()
+    return requests_of_runs(runs, air_cap).join(good, ["location_id", "run_id", "feed"], "left_anti")
+
+
+def finish_fetch(requests: DataFrame, transport: Transport, landing_dir: str, calls_per_landing: int = 1000, concurrency: int = 8) -> DataFrame:
+    """Call the source for every request without a good response in ``landing_dir``, and return all that has landed.
+
+    Responses land after every ``calls_per_landing`` calls (about), so a run that
+    is stopped repeats at most the calls since the last landing.
+    """
+    spark = requests.sparkSession
+
+    def landed() -> DataFrame:
+        return spark.read.schema(RESPONSE_SCHEMA).parquet(landing_dir) if written_files(spark, f"{landing_dir}/part-*") else spark.createDataFrame([], RESPONSE_SCHEMA)
+
+    key = ["location_id", "run_id", "feed"]
+    still_open = requests.join(good_responses(landed()).select(*key), key, "left_anti")
+    rounds = -(-still_open.count() // calls_per_landing)
+    for number in range(rounds):
+        # A request keeps its round whatever has landed since, so each is sent once.
+        mine = requests.filter(F.pmod(F.xxhash64(*key), F.lit(rounds)) == number).join(good_responses(landed()).select(*key), key, "left_anti")
+        fetch_responses(mine, transport, concurrency).write.mode("append").parquet(landing_dir)
+    return landed()

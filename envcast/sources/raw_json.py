@@ -90,6 +90,53 @@ def extract_fields(records: DataFrame) -> DataFrame:
     )
 
 
+def _is_number(v: Column) -> Column:
+    return F.schema_of_variant(v).rlike(_NUMBER_TYPES)
+
+
+def json_responses(records: DataFrame) -> DataFrame:
+    """One row per response in a record, with the reason why it cannot be used, or NULL.
+
+    An object is one response and an array holds one per element, numbered by
+    place.  ``reason`` is ``not_json``, ``not_an_object``, ``no_hourly_values``,
+    ``no_time_axis`` or ``length_mismatch``.  Keys of ``hourly`` are not known in
+    advance: ``series`` maps each of them to its values.
+    """
+    v = F.col("v")
+    kind = json_type(v)
+    parts = F.when(kind == "array", F.try_variant_get(v, "$", "array<variant>")).otherwise(F.array(v))
+    rows = records.select("record_id", parsed(F.col("nested_value")).alias("v")).select("record_id", F.posexplode(parts).alias("response_no", "v"))
+    hourly = F.when(json_type(v) == "object", F.try_variant_get(v, "$.hourly", "variant"))
+    rows = rows.withColumn("hourly", hourly)
+    series = F.when(json_type(F.col("hourly")) == "object", F.try_variant_get("hourly", "$", "map<string,variant>"))
+    lists = F.transform_values(series, lambda _, values: F.when(json_type(values) == "array", F.try_variant_get(values, "$", "array<variant>")))
+    rows = rows.withColumn("series", lists)
+    hours = F.size(F.col("series")["time"])
+    fits = F.forall(F.map_values("series"), lambda values: values.isNotNull() & (F.size(values) == hours))
+    reason = (
+        F.when(v.isNull(), "not_json")
+        .when(F.coalesce(json_type(v), F.lit("")) != "object", "not_an_object")
+        .when(F.col("series").isNull(), "no_hourly_values")
+        .when(F.col("series")["time"].isNull(), "no_time_axis")
+        .when(~fits, "length_mismatch")
+    )
+    location = F.when(_field_type(v, "$.location_id").rlike(_INTEGRAL_TYPES), F.try_variant_get(v, "$.location_id", "bigint"))
+    return rows.select("record_id", "response_no", location.alias("location_id"), "series", reason.alias("reason"))
+
+
+def hourly_values(responses: DataFrame) -> DataFrame:
+    """One row per usable response, variable and hour; a value that is not a number is NULL."""
+    usable = responses.filter(F.col("reason").isNull())
+    time = F.try_variant_get(F.col("time"), "$", "string")
+    stated = F.when((F.schema_of_variant("time") == "STRING") & time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"), time.try_cast("timestamp_ntz"))
+    per_variable = usable.select("record_id", "response_no", "location_id", F.col("series")["time"].alias("times"), F.explode("series").alias("variable", "values"))
+    pairs = F.arrays_zip(F.col("times").alias("time"), F.col("values").alias("value"))
+    per_hour = per_variable.filter(F.col("variable") != "time").select("record_id", "response_no", "location_id", "variable", F.posexplode(pairs).alias("position", "hour"))
+    return per_hour.select("record_id", "response_no", "location_id", "variable", "position", "hour.*").select(
+        "record_id", "response_no", "location_id", "variable", "position", stated.alias("date"), F.when(_is_number(F.col("value")), F.try_variant_get("value", "$", "double")).alias("value")
+    )
+
+
 def normalized_label(c: Column) -> Column:
     """Label text trimmed of spaces and tabs, lower-cased, hyphens as underscores."""
     return F.regexp_replace(F.lower(F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")), "-", "_")

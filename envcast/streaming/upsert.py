@@ -1,13 +1,10 @@
 """Latest-fetch-wins upserts of landed feed rows into a current-forecast table.
 
-Each micro-batch is merged into the target: only the local forecast days that
-the batch touches are read, and their merged rows are written beside the old
-ones as a new version, named for the batch.  Readers take the newest version
-of each day.  A stop during a write therefore loses nothing: the repeated
-batch starts from the versions before it and replaces its own.  A row replaces the target row
-of its key when its fetch is later, or equally late with a larger run_id, so
-the result does not depend on arrival order, late rows of older runs never
-win, and replaying a batch changes nothing.
+Each micro-batch is merged into a versioned table: only the forecast weeks
+that the batch touches are read and written anew, and readers see them with the
+commit.  A row replaces the target row of its key when its fetch is later, or
+equally late with a larger run_id, so the result does not depend on arrival
+order, late rows of older runs never win, and replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from envcast.functions import week_number
+from envcast.sinks.versions import VersionedTable
 from envcast.sources.tables import nan_as_null
 
 UPSERT_KEY = ["location_id", "date", "utc_offset_seconds"]
@@ -27,58 +26,26 @@ def latest_per_key(rows: DataFrame, measures: list[str]) -> DataFrame:
     return best.select(*UPSERT_KEY, "_w.run_id", "_w.fetched_at", *[F.col(f"_w.{m}").alias(m) for m in measures])
 
 
-def target_schema(measures: list[str]) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("location_id", T.LongType(), True),
-            T.StructField("date", T.TimestampNTZType(), True),
-            T.StructField("utc_offset_seconds", T.IntegerType(), True),
-            T.StructField("run_id", T.LongType(), True),
-            T.StructField("fetched_at", T.TimestampType(), True),
-        ]
-        + [T.StructField(m, T.DoubleType(), True) for m in measures]
-        + [T.StructField("version", T.LongType(), True), T.StructField("day", T.DateType(), True)]
-    )
-
-
-def create_target(spark: SparkSession, target: str, measures: list[str]) -> None:
-    """An empty current-forecast table, partitioned by version and local forecast day, unless it is there."""
-    spark.createDataFrame([], target_schema(measures)).write.mode("ignore").partitionBy("version", "day").parquet(target)
-
-
-def read_target(spark: SparkSession, target: str, measures: list[str], days: list | None = None, before: int | None = None) -> DataFrame:
-    """The current-forecast table with its partition column ``day``.
-
-    ``days`` limits it to some days, and ``before`` to what batches earlier than that one wrote.
-    """
-    rows = spark.read.schema(target_schema(measures)).parquet(target)
-    if days is not None:
-        rows = rows.filter(F.col("day").isin(days))
-    if before is not None:
-        rows = rows.filter(F.col("version") < before)
-    # One place per calendar day becomes a partition filter, so old versions are not read.
-    place = F.concat_ws("/", "version", "day")
-    newest = rows.groupBy("day").agg(F.max("version").alias("version")).select(place).collect()
-    return rows.filter(place.isin([row[0] for row in newest])).drop("version")
-
-
-def merge_batch(batch: DataFrame, batch_id: int, target: str, measures: list[str]) -> None:
-    """Merge one batch of landed rows into the target, writing only the days it touches."""
-    spark = batch.sparkSession
-    incoming = latest_per_key(nan_as_null(batch.select("location_id", "run_id", "date", "utc_offset_seconds", "fetched_at", *measures)), measures)
-    incoming = incoming.withColumn("day", F.to_date("date")).persist()
-    days = [row[0] for row in incoming.select("day").distinct().collect()]
-    current = read_target(spark, target, measures, days, before=batch_id)
-    merged = latest_per_key(current.unionByName(incoming), measures).withColumn("day", F.to_date("date"))
-    # Rebalancing on the partition column writes each day with few files; AQE splits a hot day.
-    merged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{target}/version={batch_id}")
-    incoming.unpersist()
-
-
-def upsert_writer(target: str, measures: list[str]):
-    """``foreachBatch`` function merging each micro-batch into ``target``."""
+def current_table(spark: SparkSession, path: str, measures: list[str]) -> VersionedTable:
+    """The current-forecast table, cut into forecast weeks."""
+    fields = [("location_id", T.LongType()), ("date", T.TimestampNTZType()), ("utc_offset_seconds", T.IntegerType()), ("run_id", T.LongType()), ("fetched_at", T.TimestampType())]
+    fields += [(m, T.DoubleType()) for m in measures] + [("week", T.IntegerType())]
+    return VersionedTable(spark, path, T.StructType([T.StructField(*f) for f in fields]), "week")
+
+
+def merge_batch(batch: DataFrame, number: int, table: VersionedTable, measures: list[str]) -> None:
+    """Merge one batch of landed rows into the table as commit ``number``."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, measures).withColumn("week", week_number("date"))
+
+    table.merge(latest(nan_as_null(batch.select(*UPSERT_KEY, "run_id", "fetched_at", *measures))), number, latest)
+
+
+def upsert_writer(path: str, measures: list[str]):
+    """``foreachBatch`` function merging each micro-batch into the table below ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, target, measures)
+        merge_batch(batch, batch_id, current_table(batch.sparkSession, path, measures), measures)
 
     return write

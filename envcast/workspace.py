@@ -52,6 +52,17 @@ def fresh_name() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
+def written_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern`` in any file system that Spark reaches; none if the folder is missing.
+
+    A finished write leaves ``_SUCCESS`` in its folder, which tells it from one that was stopped.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 WORK_SCHEMA = "envcast_work"
 
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from envcast.operators.frames import coerce_numeric, normalize_columns, sort_chronological
+from envcast.operators.frames import coerce_numeric, normalize_columns
 from envcast.schemas import WEATHER_MEASURES
 from envcast.sources import payloads
 from envcast.sources.fetch import build_requests, fetch_responses
@@ -26,11 +26,6 @@ def test_coerce_numeric_frame(spark):
     assert dict(coerce_numeric(df).dtypes)["f"] == "int"
 
 
-def test_sort_chronological_missing_last(spark):
-    df = spark.createDataFrame([(1, 1, None), (1, 1, datetime(2025, 1, 2)), (1, 1, datetime(2025, 1, 1))], "location_id long, run_id long, date timestamp_ntz")
-    assert [r["date"] for r in sort_chronological(df).collect()] == [datetime(2025, 1, 1), datetime(2025, 1, 2), None]
-
-
 def test_fetch_with_injected_transport(spark):
     # A made-up transport standing in for the forecast source: two hours per request, one failure.
     def transport(req):
@@ -92,3 +87,41 @@ def test_transport_gets_complete_requests(spark):
     assert rows["air_quality"]["error"] == "ValueError: None cams_global 2026-05-31 2026-06-05 19"
     assert rows["forecast"]["run_id"] == rows["air_quality"]["run_id"]
     assert build_requests(locations, datetime(2026, 7, 1)).count() == 1  # past the last air-quality date
+
+
+class _Source:
+    """A made-up source that answers every request of one location with an error and stops altogether after some calls."""
+
+    def __init__(self, folder, most):
+        self.folder, self.most = folder, most
+
+    def __call__(self, request):
+        import os
+        import uuid
+
+        if len(os.listdir(self.folder)) >= self.most:
+            os.abort()
+        open(os.path.join(self.folder, uuid.uuid4().hex), "w").close()
+        return {"time_start": 0, "time_end": 3600, "interval_seconds": 3600, "series": [[1.0]] * len(request["variables"]), "latitude": request["latitude"]}
+
+
+def test_stopped_fetch_calls_only_for_what_has_not_landed(spark, scratch):
+    import os
+
+    import pytest
+
+    from envcast.sources.fetch import build_requests, finish_fetch
+
+    locations = spark.createDataFrame([(i, f"L{i}", 40.0, 5.0, 1.0, "Europe/Paris") for i in range(30)], "location_id long, location_name string, latitude double, longitude double, elevation double, timezone string")
+    requests = build_requests(locations, datetime(2026, 3, 1))
+    total, calls, landing = requests.count(), f"{scratch}/calls", f"{scratch}/landing"
+    os.mkdir(calls)
+    with pytest.raises(Exception):
+        finish_fetch(requests, _Source(calls, 30), landing, calls_per_landing=10, concurrency=1)
+    landed = spark.read.parquet(landing).count()
+    made = len(os.listdir(calls))
+    assert 0 < landed < total and landed <= made
+    done = finish_fetch(requests, _Source(calls, 10_000), landing, calls_per_landing=10, concurrency=2)
+    assert len(os.listdir(calls)) - made == total - landed
+    assert done.count() == total == done.select("run_id", "feed").distinct().count()
+    finish_fetch(requests, _Source(calls, 0), landing)

@@ -5,10 +5,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from envcast.schemas import WEATHER_MEASURES, WEATHER_SCHEMA
-from envcast.streaming import jobs as S
+from envcast.operators.history import flag_changes, flag_history, forecast_as_of, forecast_history
+from envcast.schemas import FLAGS
 from envcast.streaming.landing import read_landing
-from envcast.streaming.upsert import create_target, merge_batch, read_target
-from tests.rows import weather_rows
+from envcast.streaming.matching import Matcher, both_feeds
+from envcast.streaming.upsert import current_table, merge_batch
+from tests.rows import air_rows, weather_rows
 
 T0 = datetime(2025, 3, 1)
 F0 = datetime(2025, 2, 28, 12, tzinfo=timezone.utc)
@@ -29,21 +31,6 @@ def _run(stream, sink, ckpt):
     q.awaitTermination()
 
 
-def test_dedup_landing_survives_restart(spark, scratch):
-    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
-    first = _hours(spark, 1, F0, 4, 10.0)
-    first.unionByName(first).write.mode("append").parquet(landing)
-    _run(S.dedup_landing(read_landing(spark, landing, WEATHER_SCHEMA)), sink, ckpt)
-    # Stop, then a late copy and new rows land; the restarted stream resumes from its checkpoint.
-    late_copy = _hours(spark, 1, F0, 1, 10.0)
-    late_copy.unionByName(_hours(spark, 2, F0 + timedelta(hours=1), 3, 20.0)).write.mode("append").parquet(landing)
-    _run(S.dedup_landing(read_landing(spark, landing, WEATHER_SCHEMA)), sink, ckpt)
-    _run(S.dedup_landing(read_landing(spark, landing, WEATHER_SCHEMA)), sink, ckpt)
-    out = spark.read.parquet(sink)
-    assert out.count() == 7
-    assert out.groupBy("run_id", "date", "utc_offset_seconds").count().filter("count > 1").count() == 0
-
-
 def test_incremental_load_keeps_copies_exactly_once(spark, scratch):
     from envcast.sources.tables import nan_as_null
 
@@ -61,10 +48,10 @@ def test_upsert_latest_fetch_wins_in_any_order(spark, scratch):
     results = []
     for order in ([new, old], [old, new], [old, new, new]):
         target = f"{scratch}/target{len(results)}"
-        create_target(spark, target, WEATHER_MEASURES)
+        table = current_table(spark, target, WEATHER_MEASURES)
         for number, batch in enumerate(order):
-            merge_batch(batch, number, target, WEATHER_MEASURES)
-        results.append(sorted((r["date"], r["run_id"], r["temperature_2m"]) for r in read_target(spark, target, WEATHER_MEASURES).collect()))
+            merge_batch(batch, number, table, WEATHER_MEASURES)
+        results.append(sorted((r["date"], r["run_id"], r["temperature_2m"]) for r in table.read().collect()))
     assert results[0] == results[1] == results[2]
     # The newer run wins its two hours, NULL measure included; the third hour keeps the old run.
     assert [r[1] for r in results[0]] == [2, 2, 1]
@@ -75,7 +62,6 @@ def test_upsert_stream_resumes_after_stop(spark, scratch):
     from envcast.streaming.upsert import latest_per_key, upsert_writer
 
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
-    create_target(spark, target, WEATHER_MEASURES)
     old = _hours(spark, 1, F0, 4, 10.0)
     new = _hours(spark, 2, F0 + timedelta(days=1), 2, 30.0)
     late_old = _hours(spark, 3, F0 - timedelta(days=1), 4, 99.0, ingested=F0 + timedelta(days=5))
@@ -97,7 +83,7 @@ def test_upsert_stream_resumes_after_stop(spark, scratch):
     late_old.write.mode("append").parquet(landing)
     run()
     run()
-    got = sorted(tuple(r) for r in read_target(spark, target, WEATHER_MEASURES).drop("day").collect())
+    got = sorted(tuple(r) for r in current_table(spark, target, WEATHER_MEASURES).read().drop("week").collect())
     everything = old.unionByName(new).unionByName(late_old)
     want = sorted(tuple(r) for r in latest_per_key(everything, WEATHER_MEASURES).collect())
     assert got == want
@@ -108,8 +94,7 @@ def test_jobs_go_on_where_they_stopped(spark, scratch):
     from pathlib import Path
 
     from envcast.plans import streams
-    from envcast.workspace import job_dir, source_name
-
+    
     jobs = [streams.incremental_landing_load, streams.upsert_latest_weather, streams.stream_dedup_landing]
     table = f"{scratch}/weather_hourly.parquet"
     _hours(spark, 1, F0, 3, 10.0).coalesce(1).write.mode("append").parquet(table)
@@ -118,16 +103,71 @@ def test_jobs_go_on_where_they_stopped(spark, scratch):
     for _ in range(2):  # the second time nothing new has landed
         assert [job(spark, scratch, files_per_batch=1).count() for job in jobs] == [7, 4, 7]
     for job in jobs:
-        done = Path(job_dir(spark, job.__name__, source_name(scratch)), "checkpoint", "commits")
+        done = Path(streams.stream_dir(spark, job.__name__, scratch), "checkpoint", "commits")
         assert sorted(f.name for f in done.iterdir() if f.name.isdigit()) == ["0", "1"]
 
 
-def test_repeated_merge_starts_from_earlier_versions(spark, scratch):
-    target = f"{scratch}/target"
-    create_target(spark, target, WEATHER_MEASURES)
-    merge_batch(_hours(spark, 1, F0, 3, 10.0), 0, target, WEATHER_MEASURES)
-    # A write that stopped half-way leaves an incomplete version of the day; the batch then runs again.
-    _hours(spark, 9, F0, 1, 0.0).select("location_id", "date", "run_id", F.to_date("date").alias("day")).write.partitionBy("day").parquet(f"{target}/version=1")
-    merge_batch(_hours(spark, 2, F0 + timedelta(days=1), 1, 50.0), 1, target, WEATHER_MEASURES)
-    rows = read_target(spark, target, WEATHER_MEASURES)
-    assert sorted(r["run_id"] for r in rows.collect()) == [1, 1, 2]
+def _air(spark, run_id, hours, aqi=20.0):
+    return air_rows(spark, [{"run_id": run_id, "date": T0 + timedelta(hours=i), "fetched_at": F0, "ingested_at": F0, "us_aqi": aqi} for i in hours])
+
+
+def test_feeds_match_across_batches_whatever_their_order(spark, scratch):
+    none_w, none_a = _hours(spark, 1, F0, 0, 0.0), _air(spark, 1, [])
+    batches = [
+        (_hours(spark, 1, F0, 3, 10.0), none_a),
+        (none_w, _air(spark, 1, [1, 2])),
+        (_hours(spark, 1, F0, 3, 10.0), _air(spark, 1, [1])),  # landed again: both hours are matched already
+        (_hours(spark, 2, F0, 1, 10.0), _air(spark, 2, [0, 5])),
+        (none_w, _air(spark, 1, [0])),
+    ]
+    for name, order in (("forward", batches), ("backward", batches[::-1])):
+        matcher = Matcher(spark, f"{scratch}/{name}")
+        for number, (weather, air) in enumerate(order):
+            matcher.take(both_feeds(weather, air), number)
+            matcher.take(both_feeds(weather, air), number)
+        rows = [(r["run_id"], r["date"].hour) for r in matcher.matched.read().collect()]
+        assert sorted(rows) == [(1, 0), (1, 1), (1, 2), (2, 0)]
+        assert [r["date"].hour for r in matcher.waiting["air"].read().collect()] == [5]
+        assert matcher.waiting["weather"].read().count() == 0
+
+
+def test_batch_repeated_after_a_stop_between_its_commits(spark, scratch):
+    matcher = Matcher(spark, scratch)
+    matcher.take(both_feeds(_hours(spark, 1, F0, 2, 10.0), _air(spark, 1, [])), 0)
+    batch = both_feeds(_hours(spark, 1, F0, 0, 0.0), _air(spark, 1, [0, 7]))
+    write = matcher.waiting["weather"].write
+    matcher.waiting["weather"].write = lambda *_: 1 / 0
+    try:
+        matcher.take(batch, 1)
+    except ZeroDivisionError:
+        pass
+    matcher.waiting["weather"].write = write
+    assert matcher.take(batch, 1).count() == 1 and matcher.matched.read().count() == 1
+    assert matcher.waiting["weather"].read().count() == 1 and matcher.waiting["air"].read().count() == 1
+
+
+def _flagged(spark, run_id, fetched, wind):
+    row = (1, T0, 0, run_id, fetched, *[wind if f == "high_wind_flag" else 0 for f in FLAGS])
+    return spark.createDataFrame([row], "location_id long, date timestamp_ntz, utc_offset_seconds int, run_id long, fetched_at timestamp, " + ", ".join(f"{f} int" for f in FLAGS))
+
+
+def test_late_run_corrects_the_log_of_flag_changes(spark):
+    first, late, last = (_flagged(spark, n, F0 + timedelta(hours=n), wind) for n, wind in ((1, 0), (2, 1), (3, 0)))
+    log = flag_history(first.unionByName(last))
+    assert flag_changes(log).count() == 0
+    for parts in ([log, late], [late, log]):
+        merged = flag_history(parts[0].select(late.columns).unionByName(parts[1].select(late.columns)))
+        changes = [(r["run_id"], r["previous_run_id"], r["flag"], r["change"]) for r in flag_changes(merged).orderBy("run_id").collect()]
+        assert changes == [(2, 1, "high_wind_flag", "raised"), (3, 2, "high_wind_flag", "cleared")]
+
+
+def test_forecast_as_of_a_past_moment(spark):
+    def landed(run_id, day):
+        return _hours(spark, run_id, F0 + timedelta(days=run_id), 1, 10.0 * run_id, ingested=F0 + timedelta(days=day)).withColumnRenamed("ingested_at", "valid_from")
+
+    old, new, late = landed(1, 1), landed(3, 4), landed(2, 6)  # the second fetch lands after the third
+    merged = forecast_history(forecast_history(old.unionByName(late)).drop("valid_to", "week").unionByName(new.select([c for c in new.columns])))
+    assert [r["run_id"] for r in merged.orderBy("valid_from").collect()] == [1, 3]
+    assert [r["temperature_2m"] for r in forecast_as_of(merged, F0 + timedelta(days=3)).collect()] == [10.0]
+    assert [r["temperature_2m"] for r in forecast_as_of(merged, F0 + timedelta(days=9)).collect()] == [30.0]
+    assert forecast_as_of(merged, F0).count() == 0
