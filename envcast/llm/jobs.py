@@ -85,16 +85,13 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Expected severity of every document, from 0 (harmless) to 2, and whether it counts as toxic.
+    """Expected severity of every document and whether it counts as toxic.
 
-    The labels only tell toxic from harmless.  Toxic documents count as severe
-    when they are short, where toxic words weigh more.
+    The labels hold two grades, harmless (0) and toxic (1), so severity runs from
+    0 to 1.  With finer grades the same model tells them apart.
     """
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    sizes = docs.join(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id").select("doc_id", "toxic", F.length("text").alias("size"))
-    middle = sizes.filter("toxic = 1").agg(F.percentile_approx("size", 0.5)).first()[0] or 0
-    grades = sizes.select("doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("size") > middle, 1).otherwise(2).alias("grade"))
-    model = fit_severity(docs, grades)
+    model = fit_severity(docs, labels.select("doc_id", F.col("toxic").alias("grade")))
     scored = docs.select("doc_id", expected_severity(model, F.col("text")).alias("severity"))
     return scored.withColumn("toxic", F.col("severity") >= 0.5)
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from envcast.llm.storage import saved
 from envcast.llm.words import ALPHANUMERIC, mixed, words
 
-#: Graded documents that the model is fitted on, and features that it keeps, at most about.
-FIT_ROWS, FEATURES = 20_000, 1_000
+#: Graded documents that the model is fitted on, at most about.
+FIT_ROWS = 20_000
+#: Standard errors by which a feature must be more frequent in harmful documents than in harmless ones.
+LEAST_EVIDENCE = 3.0
 #: Documents that a feature must occur in, and bytes of a word's beginning.
 LEAST_DOCUMENTS, BEGINNING = 5, 5
 
@@ -92,8 +94,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> Se
     """Fit on documents with a ``grade`` of 0 (harmless) and up.
 
     NULL grades are left out.  At most about ``rows`` documents are used, chosen
-    by a hash of their id.  Features are counted by Spark; those that point most
-    clearly to harmful documents are kept.  Without harmful examples
+    by a hash of their id.  Features are counted by Spark; all that clearly point
+    to harmful documents are kept.  Without harmful examples
     every text has severity 0.
     """
     known = grades.filter("grade >= 0").select("doc_id", F.col("grade").cast("int"))
@@ -109,7 +111,9 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> Se
     harmful, harmless = (sample.filter(c).count() for c in ("grade > 0", "grade = 0"))
     with_feature = sample.select(F.explode("features").alias("feature"), (F.col("grade") > 0).cast("long").alias("bad")).groupBy("feature").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
     lift = F.log((F.col("bad") + 0.5) / (harmful + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (harmless + 1))
-    kept = with_feature.filter(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc(lift * F.sqrt("n")), "feature").limit(FEATURES).toPandas()
+    error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("n") - F.col("bad") + 0.5))
+    # Only sampled documents are counted, which bounds the features.
+    kept = with_feature.filter((F.col("n") >= LEAST_DOCUMENTS) & (lift >= LEAST_EVIDENCE * error)).select("feature").toPandas()
     names = np.sort(kept["feature"].to_numpy(np.int64))
 
     @F.arrow_udf("array<long>")

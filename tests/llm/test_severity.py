@@ -27,3 +27,17 @@ def test_nulls_and_harmless_only(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b")], "doc_id long, text string")
     model = fit_severity(docs, spark.createDataFrame([(3, 0), (2, None)], "doc_id long, grade int"))
     assert [r[0] for r in docs.select(expected_severity(model, F.col("text"))).collect()] == [0.0] * 3
+
+
+def test_severity_does_not_follow_length_and_columns_may_clash(spark, data_dir, scratch):
+    from envcast.llm.jobs import toxicity_severity
+
+    for table in ("documents", "labels"):
+        rows = spark.read.parquet(f"{data_dir}/sf0.1/{table}.parquet")
+        rows = rows.withColumns({"toxic": F.lit("x"), "grade": F.lit(1), "severity": F.lit(2)}) if table == "documents" else rows
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    labels = spark.read.parquet(f"{scratch}/labels.parquet").filter("toxic = 1").select("doc_id")
+    sizes = spark.read.parquet(f"{scratch}/documents.parquet").select("doc_id", F.length("text").alias("size"))
+    got = toxicity_severity(spark, scratch).join(labels, "doc_id").join(sizes, "doc_id").toPandas()
+    short = got["size"] <= got["size"].median()
+    assert abs(got["severity"][short].mean() - got["severity"][~short].mean()) < 0.15
