@@ -9,6 +9,7 @@ labelled blocks below.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -43,8 +44,13 @@ _SIDE_NAMES = set(
     "navigation newsletter notice popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Names whose elements hold other texts than the page's own: an article inside them is a comment, a teaser or an advert.
+_OTHER_TEXTS = set("ad ads advert advertisement advertising comment comments disqus promo related replies sponsor sponsored".split())
+
 #: What enclosing elements say: nothing, main content, or something beside it.
 PLAIN, MAIN, SIDE = 0, 1, 2
+#: Beside the main content by a layout name alone, which may also style a whole page; main content inside counts.
+_BESIDE = 3
 
 
 @dataclass
@@ -58,13 +64,25 @@ class Block:
 def _place(tag: str, attributes: str, inside: int) -> int:
     if inside == SIDE or tag in _SIDE_TAGS or (tag == "header" and inside != MAIN):
         return SIDE
+    beside = False
     if tag not in ("body", "html", *_MAIN_TAGS):
         for found in _NAMED.finditer(attributes):
             for name in re.split(r"\s+", (found[1] or found[2] or found[3] or "").lower()):
                 parts = re.split(r"[-_]+", name)
-                if (parts[0] in _SIDE_NAMES or parts[-1] in _SIDE_NAMES) and parts[0] not in ("has", "no", "with", "main"):
-                    return SIDE
-    return MAIN if tag in _MAIN_TAGS else inside
+                said = {parts[0], parts[-1]} & _SIDE_NAMES
+                if said and parts[0] not in ("has", "no", "with", "main"):
+                    if said & _OTHER_TEXTS:
+                        return SIDE
+                    beside = True
+    return MAIN if tag in _MAIN_TAGS else _BESIDE if beside else inside
+
+
+def _last_open(opened: list[tuple], tag: str) -> int:
+    """Place of the last open element with this name; there must be one."""
+    k = len(opened) - 1
+    while opened[k][0] != tag:
+        k -= 1
+    return k
 
 
 def _tags(html: str) -> list[tuple[int, int, str, str, str]]:
@@ -75,10 +93,14 @@ def _tags(html: str) -> list[tuple[int, int, str, str, str]]:
     """
     found: list[tuple[int, int, str, str, str]] = []
     opened: list[tuple[str, int, bool]] = []
-    at = 0
+    at, count = 0, Counter()
 
     def last(tag: str) -> int | None:
-        return next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
+        return _last_open(opened, tag) if count[tag] else None
+
+    def end_from(k: int) -> None:
+        count.subtract(name for name, _, _ in opened[k:])
+        del opened[k:]
 
     while token := _TOKEN.search(html, at):
         begin, at = token.span()
@@ -86,7 +108,7 @@ def _tags(html: str) -> list[tuple[int, int, str, str, str]]:
         if slash:
             if tag not in _INLINE and (k := last(tag)) is not None:
                 first = opened[k][1]
-                del opened[k:]
+                end_from(k)
                 if tag in _LEFT_OUT:
                     begin, slash, tag = found[first][0], "", ""
                     del found[first:]
@@ -99,8 +121,9 @@ def _tags(html: str) -> list[tuple[int, int, str, str, str]]:
             elif tag not in _INLINE and tag not in _VOID and tag not in _END_OPTIONAL:
                 # These do not nest: the next one ends the one before.
                 if tag in ("button", "select") and (k := last(tag)) is not None or tag == "option" and opened and opened[k := len(opened) - 1][0] == tag:
-                    del opened[k:]
+                    end_from(k)
                 opened.append((tag, len(found), foreign))
+                count[tag] += 1
                 if tag == "option":
                     following = _TOKEN.search(html, at)
                     at = following.start() if following else len(html)
@@ -115,13 +138,13 @@ def text_blocks(html: str) -> list[Block]:
     """
     blocks, pieces, linked = [], [], []
     open_tags: list[tuple[str, int]] = []
-    in_link, at = False, 0
+    in_link, at, count = False, 0, Counter()
 
     def close() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             inside = " ".join(unescape(" ".join(linked)).split())
-            blocks.append(Block(text, len(text.split()), min(1.0, len(inside) / len(text)), open_tags[-1][1] if open_tags else PLAIN))
+            blocks.append(Block(text, len(text.split()), min(1.0, len(inside) / len(text)), min(open_tags[-1][1], SIDE) if open_tags else PLAIN))
         pieces.clear()
         linked.clear()
 
@@ -150,13 +173,13 @@ def text_blocks(html: str) -> list[Block]:
                     close()
                 if tag not in _VOID:
                     open_tags.append((tag, own))
-        else:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == tag:
-                    if tag in _INLINE and open_tags[k][1] != (open_tags[k - 1][1] if k else PLAIN):
-                        close()
-                    del open_tags[k:]
-                    break
+                    count[tag] += 1
+        elif count[tag]:
+            k = _last_open(open_tags, tag)
+            if tag in _INLINE and open_tags[k][1] != (open_tags[k - 1][1] if k else PLAIN):
+                close()
+            count.subtract(name for name, _ in open_tags[k:])
+            del open_tags[k:]
     pieces.append(html[at:])
     close()
     return blocks

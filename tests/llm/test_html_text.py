@@ -72,3 +72,20 @@ def test_articles_of_the_pages_table(spark, data_dir):
         article = re.sub(r"</?b>", "", re.search(r"<article>(.*)</article>", row["html"], re.DOTALL)[1])
         lines = [" ".join(unescape(x).split()) for x in re.split(r"</?[a-z][^>]*>", article)]
         assert row["text"] == "\n".join(x for x in lines if x)
+
+
+def test_article_inside_a_wrapper_with_a_layout_name():
+    article = "<main><article><h1>Title</h1><p>Some words of the text.</p></article></main>"
+    for name in ("header-fixed", "navbar-fixed-top", "menu-open", "sidebar-left", "search-results", "social-science"):
+        page = f"<div class='{name}'><ul><li><a href='/'>Home</a></li></ul>{article}<div class='comments'><article>A reader's remark.</article></div></div>"
+        assert page_text(page) == "Title\nSome words of the text."
+    assert page_text(f"<div class='sidebar-left'><p>{'Words beside the text. ' * 20}</p></div>{article}") == "Title\nSome words of the text."
+
+
+def test_unmatched_tags_take_linear_time():
+    import time
+
+    for broken in ("</section>" * 100_000, "<div>" * 100_000 + "</section>" * 100_000):
+        start = time.process_time()
+        assert page_text(f"<article><p>The text.</p>{broken}</article>") == "The text."
+        assert time.process_time() - start < 5
