@@ -160,15 +160,20 @@ def covered(starts: np.ndarray, windows: np.ndarray, length: int) -> list[tuple[
 def _cut(length: int) -> Column:
     @F.arrow_udf("struct<kept: binary, removed: array<struct<start: long, end: long>>>")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        kept, removed = [], []
+        removed = []
         data, bounds = text_bytes(texts)
-        for row, own in enumerate(repeats.to_pylist()):
-            text = data[bounds[row] : bounds[row + 1]].tobytes()
+        stays = np.ones(len(data), bool)
+        for row, own in enumerate(repeats):
+            own = own.as_py()
             ranges = covered(np.array([x["first"] for x in own]), np.array([x["windows"] for x in own]), length) if own else []
-            edges = [0, *(e for pair in ranges for e in pair), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            for begin, end in ranges:
+                stays[bounds[row] + begin : bounds[row] + end] = False
             removed.append([{"start": a, "end": b} for a, b in ranges])
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["kept", "removed"])
+        # One copy of the remaining bytes for the whole batch, cut by offsets.
+        left = np.add.reduceat(np.append(stays, False), bounds[:-1], dtype=np.int64) if len(bounds) > 1 else np.zeros(0, np.int64)
+        ends = np.concatenate([[0], np.cumsum(np.where(bounds[1:] > bounds[:-1], left, 0))]).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(data[stays])])
+        return pa.StructArray.from_arrays([kept, pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["kept", "removed"])
 
     return cut.asNondeterministic()
 
@@ -197,9 +202,9 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     clash, with ``kept`` (the remaining bytes, which may split a character) and
     ``removed`` (disjoint byte ranges in order, end exclusive).
     """
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select(F.struct("*").alias("doc"), text.alias("text")).withColumn("key", F.xxhash64("doc", "text"))
-    texts = docs.select("key", "text")
+    text = F.coalesce("doc.text", F.lit(""))
+    docs = docs.select(F.struct("*").alias("doc")).withColumn("key", F.xxhash64("doc"))
+    texts = docs.select("key", text.alias("text"))
     runs = saved(texts.mapInArrow(_runs(length, length // 2), _RUNS), "window-runs")
     copies, border = _settled(runs)
     finer = saved(texts.join(border, "key").mapInArrow(_finer_runs(length, length - max(1, length // 16)), _RUNS), "finer-window-runs")
@@ -209,5 +214,5 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     repeated = singles.filter("NOT within").groupBy("window").count().filter("count > 1").select("window")
     found = singles.filter("NOT within").join(repeated, "window", "left_semi").union(singles.filter("within").select("window", "key", "first", "within"))
     repeats = copies.union(finer_copies).union(found.select("key", "first", F.lit(1).cast("long"))).groupBy("key").agg(F.collect_set(F.struct("first", "windows")).alias("repeats"))
-    cut = docs.join(repeats, "key", "left").select("doc", _cut(length)("text", "repeats").alias("cut"))
+    cut = docs.join(repeats, "key", "left").select("doc", _cut(length)(text, "repeats").alias("cut"))
     return cut.select("doc", "cut.kept", "cut.removed")
