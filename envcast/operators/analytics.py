@@ -231,6 +231,33 @@ def pollen_peaks(air: DataFrame) -> DataFrame:
     )
 
 
+def pollen_seasons(air: DataFrame) -> DataFrame:
+    """Start, peak and end of each pollen season, per location, calendar year and pollen type.
+
+    A day's level is the mean of its hours' freshest counts.  The season lasts from
+    the day on which the running sum of levels reaches 2.5 % of the year's total to
+    the day on which it reaches 97.5 %; sums are decimals, so they do not depend on
+    the order of rows.  Windows hold the days of one year.
+    """
+    def newest(name: str) -> Column:
+        return F.max(F.when(F.col(name) >= 0, F.struct("fetched_at", "run_id", name)))[name].alias(name)
+
+    hours = air.groupBy("location_id", "date", "utc_offset_seconds").agg(*map(newest, POLLEN_COLUMNS))
+    days = hours.groupBy("location_id", F.to_date("date").alias("day")).agg(*[F.round(F.avg(c), 6).cast("decimal(18,6)").alias(c) for c in POLLEN_COLUMNS])
+    levels = [F.struct(F.lit(c.removesuffix("_pollen")).alias("pollen"), F.col(c).alias("level")) for c in POLLEN_COLUMNS]
+    long = days.select("location_id", F.year("day").alias("year"), "day", F.inline(F.array(*levels))).filter("level IS NOT NULL")
+    season = Window.partitionBy("location_id", "year", "pollen")
+    sums = long.withColumns({"so_far": F.sum("level").over(season.orderBy("day")), "total": F.sum("level").over(season)}).filter("total > 0")
+
+    def reached(permille: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 1000 >= F.col("total") * permille, F.col("day")))
+
+    return sums.groupBy("location_id", "year", "pollen").agg(
+        reached(25).alias("start_day"), reached(975).alias("end_day"), F.min_by("day", F.struct(-F.col("level"), "day")).alias("peak_day"),
+        F.max("level").cast("double").alias("peak_level"), F.max("total").cast("double").alias("total"), F.count("*").alias("days"),
+    )
+
+
 def name_key(name: Column) -> Column:
     """Location name key: NFC form, lower case, trimmed, single inner spaces, no space before a comma."""
 

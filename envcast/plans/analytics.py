@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from envcast.functions import wall_clock_epoch_seconds
 from envcast.operators import analytics
 from envcast.operators.align import repeated_local_hours
+from envcast.operators.history import freshest_values
 from envcast.operators.quality import late_arrivals, range_violations, rows_in_range
 from envcast.operators.scoring import score_hours
 from envcast.plans.enrich import enrich
+from envcast.schemas import FEED_MEASURES
+from envcast.sources.payloads import decode_feed
 from envcast.sources.tables import read_air, read_table, read_weather
 from envcast.workspace import run_dir
 
@@ -62,6 +67,22 @@ def poor_air_causes(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.poor_air_causes(read_air(spark, base_dir))
 
 
+def pollen_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each pollen season starts, peaks and ends at every location."""
+    return analytics.pollen_seasons(read_air(spark, base_dir))
+
+
+def hourly_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything ever landed as one hourly history per location, with the freshest usable value of each measure."""
+    rows = read_weather(spark, base_dir).unionByName(read_air(spark, base_dir), allowMissingColumns=True)
+    responses = read_table(spark, base_dir, "forecast_responses")
+    offset = (wall_clock_epoch_seconds("date") - F.unix_seconds("time_utc")).cast("int")
+    for feed in FEED_MEASURES:
+        decoded = decode_feed(responses, feed, carry=["fetched_at"]).withColumn("utc_offset_seconds", offset)
+        rows = rows.unionByName(decoded.drop("response_id", "time_utc"), allowMissingColumns=True)
+    return freshest_values(rows)
+
+
 def daily_best_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each location's longest stretch of best hours per local day, for planning outdoor work."""
     return analytics.daily_best_windows(enrich(read_weather(spark, base_dir), read_air(spark, base_dir)))

@@ -26,7 +26,7 @@ def duck_result(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, (list, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
