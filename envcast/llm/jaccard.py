@@ -10,7 +10,8 @@ without the parts of the product that cannot hold a link:
    those whose blocks mostly occur elsewhere too.
 2. Documents connected by such agreements form families.  Within a family the
    sparse product accumulates overlap counts, column block by column block,
-   for pairs whose sizes allow a link; a large family is multiplied in tiles.
+   for pairs whose sizes allow a link; a large family is multiplied in tiles of
+   documents of similar size.
 3. A tile returns link counts and what is connected instead of its pairs, and
    these parts are joined to connected components.
 
@@ -27,15 +28,22 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envcast.llm.components import connected_components, linked_groups, local_components
 from envcast.llm.storage import saved, small_side
 from envcast.llm.words import NOT_SPACE, grams, mixed, words
 
-#: Documents in one tile of the product, and n-gram columns multiplied at once.
-TILE, COLUMNS = 512, 4096
+#: Documents and n-grams on each side of one tile of the product, and n-gram columns multiplied at once.
+TILE, TILE_GRAMS, COLUMNS = 2048, 1 << 21, 4096
+
+#: Marks packed into one chunk, and n-grams whose marks one task compares.
+CHUNK_MARKS, PART_GRAMS = 1 << 20, 1 << 21
+
+#: Marks and set keys are exchanged as numbers of this many bytes.
+PACKED_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -137,31 +145,107 @@ def _set_rows(size: int, threshold: Fraction):
     return run
 
 
-def _block_rows(size: int, threshold: Fraction):
-    """Rows ``(key, mark)`` of the distinct sets of each batch."""
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers below 2**48 as byte planes, which compress well where neighbours share leading bytes."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PACKED_BYTES].T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    found = []
+    for data in column:
+        planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(PACKED_BYTES, -1)
+        wide = np.zeros((planes.shape[1], 8), np.uint8)
+        wide[:, :PACKED_BYTES] = planes.T
+        found.append(wide.view("<u8").ravel())
+    return np.concatenate([np.zeros(0, np.uint64), *found])
+
+
+def _node(key):
+    """The part of a set's key that stands for it among marks; the last bit is free for a flag."""
+    return key.bitwiseAND(F.lit((1 << 8 * PACKED_BYTES) - 2))
+
+
+def _packed_rows(keys: np.ndarray, marks: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """Marks of a chunk of sets, dealt to parts by mark.
+
+    If several sets of the chunk have a mark, one of them stands for all in the
+    mark's part, with its flag set.  The others are already known to share it
+    and are dealt by set, so a frequent mark costs its part one entry a chunk.
+    """
+    keys, new = np.unique(keys & np.uint64((1 << 8 * PACKED_BYTES) - 2), return_index=True)
+    owner = np.repeat(keys, [len(marks[i]) for i in new])
+    mark = np.concatenate([np.zeros(0, np.uint64), *(marks[i] for i in new)]) & np.uint64((1 << 8 * PACKED_BYTES) - 1)
+    order = np.argsort(mark, kind="stable")
+    mark, owner = mark[order], owner[order]
+    follows = np.concatenate([[False], mark[1:] == mark[:-1]])[: len(mark)]
+    leads = np.concatenate([follows[1:], [False]])[: len(mark)] & ~follows
+    for known, own in ((False, ~follows), (True, follows)):
+        m, k = mark[own], (owner | leads.astype(np.uint64))[own]
+        part = ((k if known else m) >> np.uint64(1)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        m, k = m[order], k[order]
+        present, starts = np.unique(part[order], return_index=True)
+        edges = [*starts, len(m)]
+        rows = [(_planes(m[i:j]), _planes(k[i:j])) for i, j in zip(edges[:-1], edges[1:])] if len(m) else []
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(present.astype(np.int64)), pa.array([known] * len(rows), pa.bool_()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1))],
+            ["part", "known", "marks", "nodes"],
+        )
+
+
+def _block_rows(size: int, threshold: Fraction, parts: int):
+    """Packed block marks of the distinct sets of each chunk of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for s in shingle_sets(batch["text"], size) if len(s)]
-            keys, new = np.unique(_set_keys(sets)[0], return_index=True)
-            marks = [block_marks(sets[i], threshold)[0] for i in new]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(keys, [len(m) for m in marks])), pa.array(np.concatenate([np.zeros(0, np.uint64), *marks]).view(np.int64))], ["key", "mark"]
-            )
+            sets, marks, n = [], [], 0
+            for found in shingle_sets(batch["text"], size):
+                if len(found):
+                    sets.append(found.sum(dtype=np.uint64))
+                    marks.append(block_marks(found, threshold)[0])
+                    n += len(marks[-1])
+                if n >= CHUNK_MARKS:
+                    yield from _packed_rows(mixed(np.array(sets, np.uint64)), marks, parts)
+                    sets, marks, n = [], [], 0
+            yield from _packed_rows(mixed(np.array(sets, np.uint64)), marks, parts)
 
     return run
 
 
+def _shared_marks(part: pa.Table) -> pa.Table:
+    """Rows ``(node, mark)`` of the marks in one part that several sets have."""
+    known = part.filter(part["known"])
+    single = part.filter(pa.compute.invert(part["known"]))
+    mark, node = _unpacked(single["marks"]), _unpacked(single["nodes"])
+    order = np.lexsort((node, mark))
+    mark, node = mark[order], node[order]
+    flagged, node = (node & np.uint64(1)).astype(bool), node & ~np.uint64(1)
+    if len(mark):
+        starts = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]]))
+        sizes = np.diff([*starts, len(mark)])
+        several = np.minimum.reduceat(node, starts) != np.maximum.reduceat(node, starts)
+        several |= np.logical_or.reduceat(flagged, starts)
+        keep = np.repeat(several, sizes)
+        keep[1:] &= (mark[1:] != mark[:-1]) | (node[1:] != node[:-1])
+        mark, node = mark[keep], node[keep]
+    node, mark = np.concatenate([node, _unpacked(known["nodes"])]), np.concatenate([mark, _unpacked(known["marks"])])
+    return pa.table({"node": node.view(np.int64), "mark": mark.view(np.int64)})
+
+
 def _agreeing(docs: DataFrame, sets: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """Edges between sets that agree on a block, without sets that share too few blocks with all others to link."""
-    blocks = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(_block_rows(size, threshold), "key long, mark long")
-    shared = blocks.groupBy("mark").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high").select("mark")
-    shared = saved(blocks.join(shared, "mark").distinct(), "shared-blocks")
-    counts = shared.groupBy("key").agg(F.sum(F.when(F.col("mark") % 2 == 0, 1).otherwise(0)).alias("n_even"), F.sum(F.when(F.col("mark") % 2 != 0, 1).otherwise(0)).alias("n_odd"))
-    least = sets.filter("even >= 0 OR odd >= 0").groupBy("key").agg(F.min("even").alias("even"), F.min("odd").alias("odd"))
-    able = counts.join(least, "key").filter("(even >= 0 AND n_even >= even) OR (odd >= 0 AND n_odd >= odd)").select("key")
-    left = saved(shared.join(able, "key"), "linkable-blocks")
-    return left.join(left.groupBy("mark").agg(F.min("key").alias("leader")), "mark").filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
+    """Edges between sets that agree on a block, without sets that share too few blocks with all others to link.
+
+    Each mark is exchanged once, cut to 48 bits; marks that agree by chance add
+    work, but no link.
+    """
+    parts = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_GRAMS + 1
+    packed = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(_block_rows(size, threshold, parts), "part long, known boolean, marks binary, nodes binary")
+    shared = saved(packed.groupBy("part").applyInArrow(_shared_marks, "node long, mark long"), "shared-blocks")
+    counts = shared.groupBy("node").agg(F.sum(F.when(F.col("mark") % 2 == 0, 1).otherwise(0)).alias("n_even"), F.sum(F.when(F.col("mark") % 2 != 0, 1).otherwise(0)).alias("n_odd"))
+    least = sets.filter("even >= 0 OR odd >= 0").groupBy(_node(F.col("key")).alias("node")).agg(F.min("even").alias("even"), F.min("odd").alias("odd"))
+    able = counts.join(least, "node").filter("(even >= 0 AND n_even >= even) OR (odd >= 0 AND n_odd >= odd)").select("node")
+    left = saved(shared.join(able, "node"), "linkable-blocks")
+    return left.join(left.groupBy("mark").agg(F.min("node").alias("leader")), "mark").filter("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
 
 def overlap_links(left: list[np.ndarray], right: list[np.ndarray], threshold: Fraction) -> np.ndarray:
@@ -224,6 +308,35 @@ def _tile_links(size: int, threshold: Fraction):
     return run
 
 
+def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Where each member of a family is multiplied: tile ``tile, i, j``, as a row or a column of it or both.
+
+    Small families share tiles.  A large one is cut into parts by size class
+    and number; two parts meet in a tile only if their sizes allow links.
+    """
+    # Sets that link are in the same class of sizes or in neighbouring ones.
+    members = members.withColumn("class", F.floor(F.log("grams") / float(np.log(1.001 / float(threshold)))))
+    needed = F.ceil(F.greatest(F.count("*") / TILE, F.sum("grams") / TILE_GRAMS)).alias("parts")
+    whole = members.groupBy("family").agg(needed)
+    shared = 4 * (members.agg(needed).first()[0] or 0) + 1
+    small = members.join(whole.filter("parts = 1"), "family").select(
+        "doc_id", "key", "copies", "family", F.pmod(F.xxhash64("family"), F.lit(shared)).alias("tile"),
+        F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(True).alias("in_rows"), F.lit(True).alias("in_cols"),
+    )
+    classes = members.join(whole.filter("parts > 1").select("family"), "family").groupBy("family", "class").agg(needed)
+    # Parts are numbered through a family, so a class starts where smaller ones end.
+    first = F.sum("parts").over(Window.partitionBy("family").orderBy("class")) - F.col("parts")
+    classes = classes.select("family", "class", "parts", first.alias("first"))
+    near = classes.select("family", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1)))).alias("class"), F.col("first").alias("from"), (F.col("first") + F.col("parts") - 1).alias("to"))
+    near = near.groupBy("family", "class").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    large = members.join(classes.join(near, ["family", "class"]), ["family", "class"]).withColumn("part", F.col("first") + F.pmod(F.xxhash64("doc_id"), "parts"))
+    large = large.withColumn("other", F.explode(F.sequence("from", "to"))).select(
+        "doc_id", "key", "copies", "family", F.col("family").alias("tile"), F.least("part", "other").cast("int").alias("i"), F.greatest("part", "other").cast("int").alias("j"),
+        (F.col("part") <= F.col("other")).alias("in_rows"), (F.col("part") >= F.col("other")).alias("in_cols"),
+    )
+    return small.union(large)
+
+
 def jaccard_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Group documents whose sets of word n-grams reach a Jaccard coefficient.
 
@@ -241,32 +354,20 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     marked = saved(docs.mapInArrow(_set_rows(size, threshold), "doc_id long, n_shingles long, key long, check long, even long, odd long"), "shingle-sets")
     groups = saved(
-        marked.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key", "check").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        marked.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key", "check").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("grams")),
         "shingle-groups",
     )
 
     families = connected_components(_agreeing(docs, marked, size, threshold), "shingle-families")
-    members = groups.join(families, groups["key"] == families["node"]).select("doc_id", "key", "copies", F.col("component").alias("family"))
-    members = saved(members, "shingle-members")
-    n_members = members.count()
-
-    # Large families are cut into parts, and every two parts meet in one tile; small ones share a tile.
-    parts = F.ceil(F.col("size") / TILE)
-    sized = members.join(members.groupBy("family").agg(F.count("*").alias("size")), "family").withColumn("parts", parts)
-    placed = sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-    tiles = placed.select(
-        "doc_id", "key", "copies", "family", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
-        F.when(F.col("parts") == 1, F.pmod(F.xxhash64("family"), F.lit(n_members // TILE + 1))).otherwise(F.col("family")).alias("tile"),
-    ).select(
-        "doc_id", "key", "copies", "family", "tile", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-        (F.col("part") <= F.col("other")).alias("in_rows"), (F.col("part") >= F.col("other")).alias("in_cols"),
-    )
-    once = docs.filter("doc_id IS NOT NULL").join(small_side(saved(tiles, "shingle-tiles")), "doc_id")
+    members = groups.join(families, _node(groups["key"]) == families["node"])
+    members = saved(members.select("doc_id", "key", "copies", "grams", F.col("component").alias("family")), "shingle-members")
     found = saved(
-        once.groupBy("tile", "i", "j").applyInPandas(_tile_links(size, threshold), "a long, b long, links long"), "shingle-links"
+        docs.filter("doc_id IS NOT NULL").join(small_side(saved(_tiles(members, threshold), "shingle-tiles")), "doc_id")
+        .groupBy("tile", "i", "j").applyInPandas(_tile_links(size, threshold), "a long, b long, links long"),
+        "shingle-links",
     )
 
-    answer = linked_groups(groups, found, "doc_id", "shingle-components").drop("doc_id", "copies")
+    answer = linked_groups(groups, found, "doc_id", "shingle-components").drop("doc_id", "copies", "grams")
     rows = marked.select("doc_id", "n_shingles", "key", "check")
     linked = F.col("n_shingles") > 0
     return rows.join(answer, ["key", "check"], "left").select(

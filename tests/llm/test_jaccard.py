@@ -4,6 +4,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from envcast.llm import jaccard
 from envcast.llm.jaccard import jaccard_groups, one_of_each_group
 
 FIELDS = "doc_id long, text string, key string"
@@ -64,11 +65,21 @@ def test_a_pair_that_shares_few_full_blocks(spark):
 
 
 def test_a_large_family_is_cut_into_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 300)
     rows = [(i, " ".join(f"w{k}" for k in range(200)) + f" x{i % 700}") for i in range(1400)]
     got = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, Fraction(9, 10))
     assert got.groupBy("component_id", "n_links").count().collect() == [(0, 1399, 1400)]
 
 
+def test_tiles_of_neighbouring_sizes_hold_every_link(spark, monkeypatch):
+    # Texts that begin alike form one family whose sizes span many classes.
+    monkeypatch.setattr(jaccard, "TILE", 7)
+    monkeypatch.setattr(jaccard, "PART_GRAMS", 500)
+    rows = [(i, " ".join(f"w{k}" for k in range(20 + 3 * i))) for i in range(90)]
+    got = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), 3, Fraction(4, 5))
+    assert {r["doc_id"]: (r["n_shingles"], r["n_links"], r["component_id"]) for r in got.collect()} == brute_force(rows, 3, Fraction(4, 5))
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d", "k"), (1, "a b c d", "k"), (None, "a b c d", "k"), (2, "a b c d", "k")], FIELDS)
     assert jaccard_groups(docs.limit(0)).count() == 0
