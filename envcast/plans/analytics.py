@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from envcast.functions import wall_clock_epoch_seconds
 from envcast.operators import analytics
 from envcast.operators.align import repeated_local_hours
 from envcast.operators.history import freshest_values
+from envcast.operators.outlook import ESTIMATED, air_estimates, estimate_errors, hours_of_both_feeds
 from envcast.operators.quality import late_arrivals, range_violations, rows_in_range
 from envcast.operators.scoring import score_hours
 from envcast.plans.enrich import enrich
@@ -17,6 +20,8 @@ from envcast.sources.payloads import decode_feed
 from envcast.sources.tables import read_air, read_table, read_weather
 from envcast.workspace import run_dir
 
+log = logging.getLogger(__name__)
+
 FEED_KEYS = ["location_id", "run_id", "date", "utc_offset_seconds"]
 
 
@@ -83,6 +88,22 @@ def hourly_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return freshest_values(rows)
 
 
+def air_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated air quality of hours that only the weather feed covers, so that the last days of a forecast aren't lost.
+
+    Every fifth run is held out: its hours are estimated without their own air
+    rows, and the estimates' errors against these are logged.
+    """
+    work = run_dir(spark, "air_outlook")
+    hours = hours_of_both_feeds(read_weather(spark, base_dir), read_air(spark, base_dir), F.col("run_id") % 5 == 0)
+    hours.write.parquet(f"{work}/hours")
+    air_estimates(spark.read.schema(hours.schema).parquet(f"{work}/hours")).write.parquet(f"{work}/estimates")
+    estimates = spark.read.parquet(f"{work}/estimates")
+    for row in estimate_errors(estimates).collect():
+        log.info("air outlook, held-out error: %s", row.asDict())
+    return estimates.select(*FEED_KEYS, "held_out", *ESTIMATED)
+
+
 def daily_best_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each location's longest stretch of best hours per local day, for planning outdoor work."""
     return analytics.daily_best_windows(enrich(read_weather(spark, base_dir), read_air(spark, base_dir)))
