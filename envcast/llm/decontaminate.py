@@ -3,7 +3,8 @@
 The items' word windows form a hash set that is broadcast to the scan.  Every
 document is read once: rolling window hashes are looked up in the set, hits
 are verified word by word, and the covered words are reported.  A set beyond
-the stated size is broadcast in slices that the same scan looks up in turn.
+the stated size is broadcast in slices; one scan looks up a stated number of
+them, and the next scan goes on with the documents and hits it has written.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from envcast.llm.words import ALPHANUMERIC, Words, grams, words
 #: Windows in one broadcast slice, about 100 bytes each.
 SLICE_WINDOWS = 250_000
 
+#: Slices that one scan holds at a time; this bounds the memory of the driver and of each worker.
+SCAN_SLICES = 4
+
 _WINDOWS = "item_id string, n_words int, hash long, words string"
 _HITS = "struct<n_words: long, hits: array<struct<word: int, end_word: int, start: int, end: int, item_id: string>>>"
 
@@ -137,15 +141,17 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     items = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     windows = saved(items.mapInArrow(_item_windows(size), _WINDOWS).distinct(), "benchmark-windows")
     slices = max(1, -(-windows.count() // SLICE_WINDOWS))
-    scans = []
-    for k in range(slices):
+    found = docs.select(F.struct("*").alias("doc"), F.array().cast("array<struct<word: int, end_word: int, start: int, end: int, item_id: string>>").alias("hits"))
+    for first in range(0, slices, SCAN_SLICES):
+        if first:
+            found = saved(found.select("doc", "hits"), "benchmark-hits")
+            for old in sent:
+                old.unpersist()
         # Windows with equal hashes stay together; a slice is about SLICE_WINDOWS rows.
-        own = windows.filter(F.pmod("hash", F.lit(slices)) == k).toPandas()
-        scans.append(_scanner(spark.sparkContext.broadcast(own)))
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select(F.struct("*").alias("doc"), *(scan(text).alias(f"s{k}") for k, scan in enumerate(scans)))
-    hits = F.concat(*(F.col(f"s{k}.hits") for k in range(slices)))
-    return found.select("doc", F.col("s0.n_words").alias("n_words"), hits.alias("hits")).select(
+        sent = [spark.sparkContext.broadcast(windows.filter(F.pmod("hash", F.lit(slices)) == k).toPandas()) for k in range(first, min(first + SCAN_SLICES, slices))]
+        scanned = found.select("doc", "hits", *(_scanner(own)(F.coalesce("doc.text", F.lit(""))).alias(f"s{k}") for k, own in enumerate(sent)))
+        found = scanned.select("doc", F.col("s0.n_words").alias("n_words"), F.concat("hits", *(F.col(f"s{k}.hits") for k in range(len(sent)))).alias("hits"))
+    return found.select(
         "doc", "n_words", _merged(F.col("hits"), "word", "end_word").alias("word_ranges"), _merged(F.col("hits"), "start", "end").alias("ranges"),
         F.array_sort(F.array_distinct("hits.item_id")).alias("item_ids"),
     )

@@ -33,6 +33,7 @@ def brute_force(text, items, size):
 @pytest.mark.parametrize("slice_windows", [250_000, 7])
 def test_same_as_searching_every_window(spark, monkeypatch, slice_windows):
     monkeypatch.setattr(decontaminate, "SLICE_WINDOWS", slice_windows)
+    monkeypatch.setattr(decontaminate, "SCAN_SLICES", 3)
     r = random.Random(5)
     vocabulary = ["été", "der", "The", "of", "a1", "x", "straße", "日本"]
     text = lambda n: "".join(r.choice(vocabulary) + r.choice([" ", ", ", "\n", " - "]) for _ in range(n))
