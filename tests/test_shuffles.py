@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from envcast.schemas import WEATHER_SCHEMA
-from envcast.streaming.matching import hour_table
+from envcast.streaming.matching import first_arrivals, hour_table
 from tests.rows import air_rows, weather_rows
 
 T0 = datetime(2025, 3, 3)
@@ -24,6 +24,14 @@ def _air(spark, n=8):
     return air_rows(spark, [{"run_id": run, "date": T0 + timedelta(hours=i)} for run in (1, 2) for i in range(n)])
 
 
+def test_first_arrivals_keep_no_hash_table_of_rows(spark, scratch):
+    table = hour_table(spark, scratch, WEATHER_SCHEMA)
+    rows = _weather(spark)
+    fresh = first_arrivals(rows.unionByName(rows), table.read())
+    assert "Aggregate" not in _plan(fresh)
+    assert fresh.count() == 16
+
+
 def test_gathered_rows_are_written_as_they_lie(spark, scratch):
     hours = _weather(spark).withColumn("week", F.lit(1)).repartition(3)
     for name, gathered, files in (("lying", True, 3), ("moved", False, 1)):
