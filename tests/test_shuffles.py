@@ -5,7 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from envcast.schemas import WEATHER_SCHEMA
+from envcast.operators.history import fetched_flags, flag_changes, flag_history
+from envcast.schemas import FLAGS, WEATHER_SCHEMA
 from envcast.streaming.matching import first_arrivals, hour_table
 from tests.rows import air_rows, weather_rows
 
@@ -39,3 +40,12 @@ def test_gathered_rows_are_written_as_they_lie(spark, scratch):
         table.add(hours, 0, gathered)
         assert len(list(Path(scratch, name, "rows").rglob("*.parquet"))) == files
         assert table.read().count() == 16
+
+
+def test_new_flags_are_compared_once_they_are_in_the_log(spark):
+    rows = [(1, T0, 0, run, T0 + timedelta(hours=run), *[run % 2] * len(FLAGS)) for run in (1, 2)]
+    hours = spark.createDataFrame(rows, "location_id long, date timestamp_ntz, utc_offset_seconds int, run_id long, fetched_at timestamp, " + ", ".join(f"{f} int" for f in FLAGS))
+    waiting = fetched_flags(hours)
+    assert "Window" not in _plan(waiting)
+    assert sorted(flag_changes(flag_history(waiting)).collect()) == sorted(flag_changes(flag_history(hours)).collect())
+    assert flag_changes(flag_history(waiting)).count() == len(FLAGS)
