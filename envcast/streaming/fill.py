@@ -43,7 +43,8 @@ def fill_writer(scored_store: str, filled_changelog: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.hint("rebalance", FETCH_WEEK).write.mode("overwrite").partitionBy(FETCH_WEEK).parquet(f"{scored_store}/_batch={batch_id}")
+        # Matched hours lie together by forecast week, so a task has few fetch weeks to write.
+        batch.write.mode("overwrite").partitionBy(FETCH_WEEK).parquet(f"{scored_store}/_batch={batch_id}")
         # The schema is stated because a batch without matches leaves no file to infer it from.
         mine = spark.read.schema(batch.schema).parquet(f"{scored_store}/_batch={batch_id}")
         touched = mine.select(*SERIES_KEYS, FETCH_WEEK).distinct()

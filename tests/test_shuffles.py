@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from envcast.operators.history import fetched_flags, flag_changes, flag_history
 from envcast.schemas import FLAGS, WEATHER_SCHEMA
+from envcast.streaming.landing import latest_versions
 from envcast.streaming.matching import first_arrivals, hour_table
 from tests.rows import air_rows, weather_rows
 
@@ -42,6 +43,13 @@ def test_gathered_rows_are_written_as_they_lie(spark, scratch):
         assert table.read().count() == 16
 
 
+def test_changelog_of_one_batch_is_read_as_it_is(spark):
+    one = spark.createDataFrame([(1, 5.0, 0), (2, None, 0)], "k int, v double, _batch long")
+    assert "Exchange" not in _plan(latest_versions(one, ["k"]))
+    two = one.unionByName(spark.createDataFrame([(1, 6.0, 1)], one.schema))
+    assert sorted(latest_versions(two, ["k"]).collect()) == [(1, 6.0), (2, None)]
+
+
 def test_new_flags_are_compared_once_they_are_in_the_log(spark):
     rows = [(1, T0, 0, run, T0 + timedelta(hours=run), *[run % 2] * len(FLAGS)) for run in (1, 2)]
     hours = spark.createDataFrame(rows, "location_id long, date timestamp_ntz, utc_offset_seconds int, run_id long, fetched_at timestamp, " + ", ".join(f"{f} int" for f in FLAGS))
