@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from envcast.operators.align import merge_counted
 from envcast.operators.history import fetched_flags, flag_changes, flag_history
 from envcast.schemas import FLAGS, WEATHER_SCHEMA
 from envcast.streaming.landing import latest_versions
@@ -26,6 +27,12 @@ def _air(spark, n=8):
     return air_rows(spark, [{"run_id": run, "date": T0 + timedelta(hours=i)} for run in (1, 2) for i in range(n)])
 
 
+def test_merge_shuffles_each_feed_once(spark):
+    merged = merge_counted(_weather(spark), _air(spark))
+    assert _plan(merged).count("Exchange hashpartitioning") == 2
+    assert merged.count() == 16
+
+
 def test_first_arrivals_keep_no_hash_table_of_rows(spark, scratch):
     table = hour_table(spark, scratch, WEATHER_SCHEMA)
     rows = _weather(spark)
