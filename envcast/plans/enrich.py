@@ -249,11 +249,13 @@ def stage_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview(enriched: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` rows of each location by (date, run_id), plus rows tied with the n-th.
 
-    Each task drops what cannot be among its own first ``n`` before the rows are
-    shuffled, so the rows are computed once and a hot location sends few of them.
+    Only the first ``n`` hours of a run can be among those of its location.  They
+    are picked where the run lies already, so that a hot location sends few rows.
     """
-    w = Window.partitionBy("location_id").orderBy("date", "run_id")
-    return enriched.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+    of_run = Window.partitionBy(*SERIES_KEYS).orderBy("date")
+    of_location = Window.partitionBy("location_id").orderBy("date", "run_id")
+    first = enriched.withColumn("_rank", F.rank().over(of_run)).filter(F.col("_rank") <= n)
+    return first.withColumn("_rank", F.rank().over(of_location)).filter(F.col("_rank") <= n).drop("_rank")
 
 
 def preview_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from envcast.operators.align import merge_counted
 from envcast.operators.history import fetched_flags, flag_changes, flag_history
+from envcast.plans.enrich import enrich, preview
 from envcast.schemas import FLAGS, WEATHER_SCHEMA
 from envcast.streaming.landing import latest_versions
 from envcast.streaming.matching import first_arrivals, hour_table
@@ -33,6 +34,13 @@ def test_merge_shuffles_each_feed_once(spark):
     assert merged.count() == 16
 
 
+def test_preview_picks_hours_before_it_moves_them_by_location(spark):
+    first = preview(enrich(_weather(spark), _air(spark)))
+    above, below = _plan(first).split("Exchange hashpartitioning(location_id#", 1)
+    assert "WindowGroupLimit" in below
+    assert sorted((r["date"].hour, r["run_id"]) for r in first.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 1)]
+
+
 def test_first_arrivals_keep_no_hash_table_of_rows(spark, scratch):
     table = hour_table(spark, scratch, WEATHER_SCHEMA)
     rows = _weather(spark)
