@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envcast.operators.align import by_series
 from envcast.operators.quality import rows_in_range
 
 KEYS = ["location_id", "run_id", "date", "utc_offset_seconds"]
@@ -38,7 +39,7 @@ def hours_of_both_feeds(weather: DataFrame, air: DataFrame, held_out: Column) ->
     usable = air.select(*KEYS, *(F.when(rows_in_range(air.select(m)) & (F.abs(m) < float("inf")), F.col(m)).alias(m) for m in ESTIMATED), F.lit(True).alias("has_air"))
     bands = [(F.floor(F.col(source) / width)).alias(name) for name, (source, width) in _BANDS.items()]
     rows = weather.select(*KEYS, *bands, F.lit(True).alias("has_weather")).unionByName(usable, allowMissingColumns=True)
-    hours = rows.groupBy(*KEYS).agg(*(F.max(c).alias(c) for c in (*_BANDS, *ESTIMATED)), *(F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("has_weather", "has_air")))
+    hours = by_series(rows).groupBy(*KEYS).agg(*(F.max(c).alias(c) for c in (*_BANDS, *ESTIMATED)), *(F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("has_weather", "has_air")))
     return hours.select("*", F.month("date").alias("month"), F.hour("date").alias("hour"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from envcast.operators.align import merge_counted
 from envcast.operators.history import fetched_flags, flag_changes, flag_history
+from envcast.operators.outlook import hours_of_both_feeds
 from envcast.plans.enrich import enrich, preview
 from envcast.schemas import FLAGS, WEATHER_SCHEMA
 from envcast.streaming.landing import latest_versions
@@ -49,6 +50,12 @@ def test_first_arrivals_keep_no_hash_table_of_rows(spark, scratch):
     assert fresh.count() == 16
 
 
+def test_air_outlook_hours_are_grouped_after_the_shuffle_only(spark):
+    hours = hours_of_both_feeds(_weather(spark), _air(spark, 3), F.lit(False))
+    assert "Aggregate" not in _plan(hours).split("Exchange", 1)[1]
+    assert hours.count() == 16 and hours.filter("has_air").count() == 6
+
+
 def test_gathered_rows_are_written_as_they_lie(spark, scratch):
     hours = _weather(spark).withColumn("week", F.lit(1)).repartition(3)
     for name, gathered, files in (("lying", True, 3), ("moved", False, 1)):
