@@ -1,11 +1,11 @@
 """What the plans of hourly jobs shuffle and hold in memory, besides their results."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from envcast.operators.align import merge_counted
+from envcast.operators.align import merge_counted, repeated_local_hours
 from envcast.operators.history import fetched_flags, flag_changes, flag_history
 from envcast.operators.outlook import hours_of_both_feeds
 from envcast.plans.enrich import enrich, preview
@@ -56,6 +56,14 @@ def test_air_outlook_hours_are_grouped_after_the_shuffle_only(spark):
     assert hours.count() == 16 and hours.filter("has_air").count() == 6
 
 
+def test_repeated_hours_are_looked_for_in_runs_with_several_offsets_only(spark):
+    columns = "location_id long, run_id long, date timestamp_ntz, utc_offset_seconds int"
+    rows = [(None, 1, T0, 0), (None, 1, T0, 3600), (None, 1, T0, None), (2, 1, T0, 0), (2, 1, T0, 0), (3, 1, T0, 0), (3, 1, T0 + timedelta(hours=1), 3600)]
+    repeated = repeated_local_hours(spark.createDataFrame(rows, columns))
+    assert "LeftSemi" in _plan(repeated)
+    assert [tuple(r) for r in repeated.collect()] == [(None, 1, T0, 2, 0, 3600)]
+
+
 def test_gathered_rows_are_written_as_they_lie(spark, scratch):
     hours = _weather(spark).withColumn("week", F.lit(1)).repartition(3)
     for name, gathered, files in (("lying", True, 3), ("moved", False, 1)):
